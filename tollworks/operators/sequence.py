@@ -20,13 +20,6 @@ from tollworks.session import checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _group_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = left["_part"] == right["_part"]
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def ranked_with_sizes(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str] = (),
                       name: str = "seq", start: int = 1, checkpoint: bool = True
                       ) -> tuple[DataFrame, DataFrame]:
@@ -53,12 +46,16 @@ def ranked_with_sizes(df: DataFrame, order: Sequence[Column], group_cols: Sequen
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_n"))
 
-    small = F.broadcast(counts.select("_part", *group_cols, "_offset", "_first"))
-    joined = ordered.join(small, _group_join(ordered, small, group_cols), "inner")
-    keep = [ordered[c] for c in df.columns]
+    # Renamed columns referenced by name: both sides derive from ``ordered``.
+    small = F.broadcast(counts.select(F.col("_part").alias("_s_part"),
+                                      *[F.col(g).alias("_s_" + g) for g in group_cols], "_offset", "_first"))
+    cond = F.col("_part") == F.col("_s_part")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col("_s_" + g))
+    joined = ordered.join(small, cond, "inner")
     numbered = joined.select(
-        *keep,
-        (small["_offset"] + ordered["_local"] - small["_first"] + F.lit(start)).alias(name))
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)).alias(name))
     return numbered, sizes
 
 
@@ -92,19 +89,20 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_col
                .withColumn("_lo", F.col("_t") + F.floor(h).cast("long"))
                .withColumn("_hi", F.col("_t") + F.ceil(h).cast("long"))
                .withColumn("_frac", h - F.floor(h)))
-    wanted = targets.select(*group_cols, "prob", F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    cond = numbered["_pos"] == wanted["_pos"]
+    wanted = targets.select(*[F.col(c).alias("_w_" + c) for c in group_cols], F.col("prob").alias("_w_prob"),
+                            F.explode(F.array("_lo", "_hi")).alias("_w_pos")).distinct()
+    cond = F.col("_pos") == F.col("_w_pos")
     for c in group_cols:
-        cond = cond & numbered[c].eqNullSafe(wanted[c])
+        cond = cond & F.col(c).eqNullSafe(F.col("_w_" + c))
     picked = numbered.join(F.broadcast(wanted), cond, "inner").select(
-        *[wanted[c] for c in group_cols], wanted["prob"], wanted["_pos"], numbered["_v"])
+        *group_cols, F.col("_w_prob").alias("prob"), "_pos", "_v")
 
     # Bring the two neighbouring values of each target rank together and interpolate.
     tgt = targets.select(*[F.col(c).alias("_g_" + c) for c in group_cols], F.col("prob").alias("_g_prob"),
                          "kept", "_lo", "_hi", "_frac")
-    cond = picked["prob"] == tgt["_g_prob"]
+    cond = F.col("prob") == F.col("_g_prob")
     for c in group_cols:
-        cond = cond & picked[c].eqNullSafe(tgt["_g_" + c])
+        cond = cond & F.col(c).eqNullSafe(F.col("_g_" + c))
     both = picked.join(tgt, cond, "inner")
     res = both.groupBy(*group_cols, "prob", "kept", "_frac").agg(
         F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
