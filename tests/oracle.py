@@ -30,7 +30,7 @@ def _norm(v, places: int):
         return v
     if isinstance(v, (float, decimal.Decimal)):
         f = float(v)
-        if math.isinf(f):
+        if math.isinf(f) or math.isnan(f):
             return f
         return round(f, places)
     if isinstance(v, dt.datetime):
@@ -38,6 +38,14 @@ def _norm(v, places: int):
     return v
 
 
+def _same(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
 def _key(row):
     return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
                  for x in row)
@@ -54,8 +62,18 @@ def assert_same(spark_df, sql: str, root: str, places: int = 6, cols=None):
     names = [d[0] for d in res.description]
     duck_rows = res.fetchall()
     idx = [names.index(c) for c in cols]
-    expected = sorted((tuple(_norm(r[i], places) for i in idx) for r in duck_rows), key=_key)
-    actual = sorted((tuple(_norm(v, places) for v in r) for r in rows_of_spark(spark_df, cols)), key=_key)
+    exact = [tuple(_norm(r[i], 12) for i in idx) for r in duck_rows]
+    mine = [tuple(_norm(v, 12) for v in r) for r in rows_of_spark(spark_df, cols)]
+    # Sort on values rounded coarsely so float noise cannot reorder rows, then compare
+    # with a tolerance.
+    coarse = 3
+
+    def order(row):
+        return _key(tuple(_norm(v, coarse) for v in row))
+
+    expected = sorted(exact, key=order)
+    actual = sorted(mine, key=order)
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
+    tol = 10.0 ** (-places)
     for a, e in zip(actual, expected):
-        assert a == e, f"\nspark:  {a}\nduckdb: {e}"
+        assert all(_same(x, y, tol) for x, y in zip(a, e)), f"\nspark:  {a}\nduckdb: {e}"
