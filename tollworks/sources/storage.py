@@ -88,10 +88,17 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+# Read-side stand-in for a quoted empty field, so that empty text is not taken for NULL
+# (an unquoted empty field) and can be restored to ''.
+EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Typed CSV load: header skipped, quotes and embedded line breaks honoured, declared
-    schema applied; invalid UTF-8 bytes (decoded as U+FFFD) become spaces."""
+    schema applied; empty text stays '' and NULL stays NULL; invalid UTF-8 bytes
+    (decoded as U+FFFD) become spaces."""
     df = (spark.read.schema(schema)
+          .option("emptyValue", EMPTY_MARK)
           .option("header", True)
           .option("multiLine", True)
           .option("escape", '"')
@@ -102,5 +109,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
           .option("mode", "FAILFAST")
           .csv(path))
     text_cols = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
-    return df.select(*[F.translate(F.col(c), "�", " ").alias(c) if c in text_cols else F.col(c)
-                       for c in df.columns])
+
+    def restore(c: str):
+        col = F.translate(F.col(c), "\ufffd", " ")
+        return F.when(col == F.lit(EMPTY_MARK), F.lit("")).otherwise(col).alias(c)
+
+    return df.select(*[restore(c) if c in text_cols else F.col(c) for c in df.columns])
