@@ -101,8 +101,9 @@ def shapley(model: PipelineModel, explained_raw: DataFrame, bg_rows: list, permu
     values = explained_raw.select("customer_id", F.explode(F.array(*[
         F.struct(F.lit(n).alias("feature"), F.col(c).cast("string").alias("value")) for n, c in zip(names, cols)
     ])).alias("_v")).select("customer_id", "_v.feature", "_v.value")
+    # The result has one row per (customer, feature); keep it so summaries reuse it.
     return (contrib.join(values, on=["customer_id", "feature"], how="inner")
-            .select("customer_id", "feature", "value", "contribution", F.lit(base).alias("base")))
+            .select("customer_id", "feature", "value", "contribution", F.lit(base).alias("base")).persist())
 
 
 def importance(contribs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ it once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -35,7 +36,10 @@ SEED = 42
 SEARCH_SETTINGS = 4
 SEARCH_FOLDS = 3
 LIBRARY_SETTINGS, LIBRARY_FOLDS = 50, 10
-EXPLAINED_MODEL = "forest"
+PUBLISHED_MODEL = "forest"
+# Explanations score rows x permutations x background x (features + 1) walk steps; the
+# searched decision tree keeps that affordable, any family can be passed instead.
+EXPLAINED_MODEL = "tree"
 MEDIAN_FEATURES = ["loans", "uses_highway", "uses_parking", "uses_membership", "mean_balance", "mean_top_up",
                    "mean_payback_days", "age", "days_owing"]
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -207,6 +211,9 @@ def run_training(spark: SparkSession, root: str, out_dir: str, n: int = SEARCH_S
                  folds: int = SEARCH_FOLDS) -> DataFrame:
     """Tune the four families, save models, search results, test set and leaderboard."""
     ctx = model_context(spark, root)
+    ctx.prepared_train(False), ctx.prepared_train(True)
+    with ThreadPoolExecutor(max_workers=len(train.FAMILIES)) as pool:
+        list(pool.map(lambda fam: fitted_model(ctx, fam, n, folds), train.FAMILIES))
     parts = []
     for family in train.FAMILIES:
         model, result = fitted_model(ctx, family, n, folds)
@@ -250,7 +257,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return out_df
 
 
-def publish_scores(spark: SparkSession, root: str, out_dir: str, model_name: str = EXPLAINED_MODEL,
+def publish_scores(spark: SparkSession, root: str, out_dir: str, model_name: str = PUBLISHED_MODEL,
                    as_of=DEFAULT_AS_OF, jdbc_url: str | None = None, table: str = "PUBLISHED_SCORES") -> DataFrame:
     """Score every customer of the feature table with the saved model, replace the
     published table over JDBC and write the scores as CSV."""
@@ -272,7 +279,7 @@ def publish_scores(spark: SparkSession, root: str, out_dir: str, model_name: str
     return stored
 
 
-def score_customers(spark: SparkSession, root: str, model_name: str = EXPLAINED_MODEL, as_of=DEFAULT_AS_OF) -> DataFrame:
+def score_customers(spark: SparkSession, root: str, model_name: str = PUBLISHED_MODEL, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every customer scored with the chosen saved model, published and exported."""
     return publish_scores(spark, root, fresh_output_dir(spark, "score_customers"), model_name, as_of)
 

@@ -474,14 +474,13 @@ def tag_replacement_batch_job(spark: SparkSession, root: str, out_dir: str, as_o
     the batch history partitioned by batch date, and the batch as one CSV with a header.
     """
     t = Tables(spark, root)
-    flagged_msg = flag_message_rows(t.message_passages)
-    flagged_file = flag_file_rows(t.file_details)
-    write_table(flagged_msg.filter(F.col("reason").isNull() | (F.col("reason") == "late")),
-                out_dir + "/clean/message_passages")
-    write_table(flagged_msg.filter(F.col("reason").isNotNull()), out_dir + "/quarantine/message_passages")
-    write_table(flagged_file.filter(F.col("reason").isNull() | (F.col("reason") == "late")),
-                out_dir + "/clean/file_details")
-    write_table(flagged_file.filter(F.col("reason").isNotNull()), out_dir + "/quarantine/file_details")
+    ok = F.col("reason").isNull() | (F.col("reason") == "late")
+    for name, flagged in (("message_passages", flag_message_rows(t.message_passages)),
+                          ("file_details", flag_file_rows(t.file_details))):
+        flagged = flagged.persist()  # one validation pass serves both tables
+        write_table(flagged.filter(ok), f"{out_dir}/clean/{name}")
+        write_table(flagged.filter(~ok), f"{out_dir}/quarantine/{name}")
+        flagged.unpersist()
 
     clean_msg = spark.read.parquet(out_dir + "/clean/message_passages").drop("reason")
     clean_file = spark.read.parquet(out_dir + "/clean/file_details").drop("reason")
