@@ -33,8 +33,8 @@ from tollworks.sources.tables import Tables
 
 DEFAULT_AS_OF = credit.DEFAULT_AS_OF
 SEED = 42
-SEARCH_SETTINGS = 4
-SEARCH_FOLDS = 3
+SEARCH_SETTINGS = 3
+SEARCH_FOLDS = 2
 LIBRARY_SETTINGS, LIBRARY_FOLDS = 50, 10
 PUBLISHED_MODEL = "forest"
 # Explanations score rows x permutations x background x (features + 1) walk steps; the
