@@ -20,6 +20,7 @@ QUERIES = {
     "last_transaction_profile": credit.last_transaction_profile,
     "loan_counts": credit.loan_counts,
     "payback_days": credit.payback_days,
+    "payback_exact_mean": credit.payback_exact_mean,
     "usage_and_balance": credit.usage_and_balance,
     "financial_history": credit.financial_history,
     "customer_feature_refresh": credit.customer_feature_refresh,
@@ -32,7 +33,7 @@ def test_matches_sql(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), SQL[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["payback_days", "days_in_credit", "financial_history"])
+@pytest.mark.parametrize("name", ["payback_days", "payback_exact_mean", "days_in_credit", "financial_history"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), SQL[name], odd)
 

@@ -19,6 +19,7 @@ QUERIES = {
     "payer_score": scorecard.payer_score,
     "payer_scorecard": scorecard.payer_scorecard,
     "score_distribution": scorecard.score_distribution,
+    "scorecard_band_shares": scorecard.scorecard_band_shares,
     "trimmed_quartiles": scorecard.trimmed_quartiles,
 }
 
@@ -28,7 +29,7 @@ def test_matches_sql(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), SQL[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["payer_score", "scorecard_inputs"])
+@pytest.mark.parametrize("name", ["payer_score", "scorecard_inputs", "scorecard_band_shares"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), SQL[name], odd)
 

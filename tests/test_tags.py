@@ -23,6 +23,7 @@ ORACLE_QUERIES = {
     "quota_batch": tags.quota_batch,
     "replacement_batch_top": tags.replacement_batch_top,
     "faulty_lane_audit": tags.faulty_lane_audit,
+    "lane_failure_rate_audit": tags.lane_failure_rate_audit,
     "lane_suppressed_reads": tags.lane_suppressed_reads,
     "operator_read_quality": tags.operator_read_quality,
     "passage_feed_validation": tags.passage_feed_validation,
@@ -36,7 +37,8 @@ def test_matches_sql(spark, sf001, name):
     assert_same(ORACLE_QUERIES[name](spark, sf001), SQL[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["daily_score_log", "tag_scores", "passage_feed_validation"])
+@pytest.mark.parametrize("name", ["daily_score_log", "tag_scores", "passage_feed_validation",
+                                  "lane_failure_rate_audit"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(ORACLE_QUERIES[name](spark, odd), SQL[name], odd)
 

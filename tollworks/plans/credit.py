@@ -28,6 +28,8 @@ from tollworks.sources.tables import Tables
 
 DEFAULT_AS_OF = "2025-01-01"
 HISTORY_START = dt.date(2019, 1, 1)
+# Mean payback days above which a customer counts as a late payer (the model's label).
+LATE_PAYBACK_DAYS = 15
 
 # Ledger operation types.
 USAGE_TYPES = (7, 14, 22, 23, 43)
@@ -331,6 +333,17 @@ def payback_days(spark: SparkSession, root: str) -> DataFrame:
     return payback_of(t.ledger, t.subscriptions).select("customer_id", "payback_pairs", "mean_payback_days")
 
 
+def payback_exact_mean(spark: SparkSession, root: str, late_days: int = LATE_PAYBACK_DAYS) -> DataFrame:
+    """Mean payback days truncated toward zero beside the exact mean, and whether each
+    crosses the late-repayment limit: customers whose flags differ are those the
+    truncated mean labels on time although they repay a fraction of a day later."""
+    t = Tables(spark, root)
+    out = payback_of(t.ledger, t.subscriptions, exact=True)
+    return out.select("customer_id", "payback_pairs", "mean_payback_days", "mean_payback_exact",
+                      (F.col("mean_payback_days") > late_days).alias("late_truncated"),
+                      (F.col("mean_payback_exact") > late_days).alias("late_exact"))
+
+
 def usage_and_balance(spark: SparkSession, root: str) -> DataFrame:
     """Usage counts by type, mean prior balance and mean top-up per customer."""
     t = Tables(spark, root)

@@ -2,9 +2,11 @@
 dispute?
 
 * Migration: monthly snapshots of each person's segment, a panel following the first
-  month's people, and counts of month-by-month segment paths.
+  month's people, counts of month-by-month segment paths, and the matrix of moves from
+  each segment to each other segment between consecutive months.
 * Lifetime: time from a chain's root subscription to each cancellation in the chain
-  ("lifetime" here is time, not money), counted by cohort and summarised per product.
+  ("lifetime" here is time, not money), counted by cohort and summarised per product,
+  over cohort rows or with every subscription counted.
 * Disputes: monthly counts of disputed transactions by outcome.
 
 A snapshot month is computed from that month's rows only, so adding a later month never
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollworks.functions import (
@@ -134,13 +136,10 @@ def cohorts_of(lifetimes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("subscriptions"))
 
 
-def summary_of(cohorts: DataFrame, weighted: bool = False) -> DataFrame:
-    """Statistics of months lived per product (sub-segment variants merged); over cohort
-    rows by default, or weighted by each row's subscription count."""
-    rows = cohorts.withColumn("product", norm_lower("sub_segment"))
-    if weighted:
-        rows = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("subscriptions").cast("int"))))
-    rows = rows.select("product", F.col("months").cast("double").alias("months"))
+def summary_of(cohorts: DataFrame) -> DataFrame:
+    """Statistics of months lived per product (sub-segment variants merged), over cohort
+    rows: every (cohort, months) row counts once, whatever its subscription count."""
+    rows = cohorts.select(norm_lower("sub_segment").alias("product"), F.col("months").cast("double").alias("months"))
     moments = rows.groupBy("product").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.avg("months").alias("mean"),
         F.stddev_samp("months").alias("stddev"), F.min("months").alias("min"), F.max("months").alias("max"))
@@ -150,6 +149,67 @@ def summary_of(cohorts: DataFrame, weighted: bool = False) -> DataFrame:
     return out.select("product", "rows", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
+def weighted_summary_of(cohorts: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """The same statistics with every subscription counted: a cohort row weighs its
+    subscription count.
+
+    Rows are never repeated.  Weights are summed per (product, months); months lived is a
+    whole number of calendar months since the earliest cohort, so a product has at most a
+    few hundred such values and the cumulative weights per product are a small window.
+    The sample deviation is taken around the weighted mean in a second pass over the same
+    small table, and quantiles interpolate between order statistics of the repeated
+    multiset (position ``(n - 1) * p``), located by cumulative weight.
+    """
+    w = (cohorts.groupBy(norm_lower("sub_segment").alias("product"), F.col("months").cast("double").alias("months"))
+         .agg(F.sum("subscriptions").cast("long").alias("_w")))
+    totals = w.groupBy(F.col("product").alias("_tp")).agg(
+        F.sum("_w").alias("_n"), (F.sum(F.col("_w") * F.col("months")) / F.sum("_w")).alias("mean"),
+        F.min("months").alias("min"), F.max("months").alias("max"))
+    upto = Window.partitionBy("product").orderBy("months").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (w.withColumn("_cum", F.sum("_w").over(upto))
+            .join(totals, F.col("product").eqNullSafe(F.col("_tp")), "inner").drop("_tp"))
+    aggs = [F.sum(F.col("_w") * (F.col("months") - F.col("mean")) ** 2).alias("_ss")]
+    names = []
+    for p in probs:
+        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        name = f"p{int(round(p * 100))}"
+        names.append(name)
+        for end, pos in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            inside = (F.col("_cum") - F.col("_w") <= pos) & (pos < F.col("_cum"))
+            aggs.append(F.max(F.when(inside, F.col("months"))).alias(f"_{name}_{end}"))
+        aggs.append(F.max(h - F.floor(h)).alias(f"_{name}_frac"))
+    stats = rows.groupBy("product", "_n", "mean", "min", "max").agg(*aggs)
+    return stats.select(
+        "product", F.col("_n").alias("subscriptions"), "mean",
+        F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("stddev"), "min",
+        *[(F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n) for n in names],
+        "max")
+
+
+def transitions_of(panel: DataFrame, months: list[dt.date]) -> DataFrame:
+    """People moving from each segment in one snapshot month to each segment in the next
+    (``none`` when absent), and their share of the people in the starting cell.
+
+    A person counted in two segments of a month (direct and partner) moves from both, so
+    the shares of one starting cell may add up to more than one.  The next month comes
+    from a literal map over the snapshot months, so the move is one equi-join of the panel
+    with itself on (person, month).
+    """
+    cells = panel.select("tax_key", "month", F.coalesce(F.col("segment"), F.lit(ABSENT)).alias("segment")).distinct()
+    pairs = [x for a, b in zip(months, months[1:]) for x in (F.lit(a), F.lit(b))]
+    following = F.create_map(*pairs)[F.col("month")] if pairs else F.lit(None).cast("date")
+    start = (cells.select("tax_key", F.col("month").alias("from_month"), F.col("segment").alias("from_segment"),
+                          following.alias("to_month"))
+             .filter(F.col("to_month").isNotNull()))
+    end = cells.select("tax_key", F.col("month").alias("to_month"), F.col("segment").alias("to_segment"))
+    moves = start.join(end, on=["tax_key", "to_month"], how="inner").groupBy(
+        "from_month", "to_month", "from_segment", "to_segment").agg(F.count(F.lit(1)).cast("long").alias("people"))
+    sizes = start.groupBy("from_month", "from_segment").agg(F.count(F.lit(1)).cast("long").alias("_from_people"))
+    return (moves.join(sizes, on=["from_month", "from_segment"], how="inner")
+            .select("from_month", "to_month", "from_segment", "to_segment", "people",
+                    (F.col("people") / F.col("_from_people")).alias("share")))
+
+
 def disputes_of(links: DataFrame) -> DataFrame:
     status = F.regexp_replace(F.lower(F.trim(F.col("dispute_status"))), " ", "_")
     rows = links.filter(F.col("disputed_at").isNotNull()).withColumn("_status", status)
@@ -188,6 +248,12 @@ def migration_paths(spark: SparkSession, root: str) -> DataFrame:
     return paths_of(_panel(Tables(spark, root)))
 
 
+def segment_migration_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-month moves of the panel's people between segments."""
+    t = Tables(spark, root)
+    return transitions_of(_panel(t), snapshot_months(t.active_base))
+
+
 def subscription_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Days and months from each chain's root to each cancellation in it."""
     return lifetimes_of(Tables(spark, root).subscriptions)
@@ -198,9 +264,14 @@ def lifetime_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts_of(lifetimes_of(Tables(spark, root).subscriptions))
 
 
-def lifetime_summary(spark: SparkSession, root: str, weighted: bool = False) -> DataFrame:
+def lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of months lived per product over cohort rows."""
-    return summary_of(cohorts_of(lifetimes_of(Tables(spark, root).subscriptions)), weighted)
+    return summary_of(cohorts_of(lifetimes_of(Tables(spark, root).subscriptions)))
+
+
+def lifetime_summary_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of months lived per product with every subscription counted."""
+    return weighted_summary_of(cohorts_of(lifetimes_of(Tables(spark, root).subscriptions)))
 
 
 def dispute_summary(spark: SparkSession, root: str) -> DataFrame:

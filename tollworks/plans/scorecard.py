@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollworks.functions import norm_lower, safe_pct
@@ -161,6 +161,14 @@ def distribution_of(scores: DataFrame) -> DataFrame:
     return scores.groupBy("score").agg(F.count(F.lit(1)).cast("long").alias("subscriptions"))
 
 
+def band_shares_of(points: DataFrame) -> DataFrame:
+    """Share of subscriptions in each band (points value, NULL included) of each metric
+    and month.  Counts are reduced per band before the small share window runs."""
+    bands = points.groupBy("month", "metric", "points").agg(F.count(F.lit(1)).cast("long").alias("subscriptions"))
+    per_metric = Window.partitionBy("month", "metric")
+    return bands.withColumn("share", F.col("subscriptions") / F.sum("subscriptions").over(per_metric))
+
+
 def trimmed_quartiles_of(metrics: DataFrame, trim: float = 0.2) -> DataFrame:
     """Quartiles of the middle rows of each count metric (lowest and highest ``trim``
     share of rows set aside by rank)."""
@@ -185,6 +193,11 @@ def band_points(spark: SparkSession, root: str) -> DataFrame:
     return band_points_of(inputs_of(merged_months(Tables(spark, root).monthly_metrics)))
 
 
+def scorecard_band_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of subscriptions per band of each metric and month, for reviewing band edges."""
+    return band_shares_of(band_points_of(inputs_of(merged_months(Tables(spark, root).monthly_metrics))))
+
+
 def payer_score(spark: SparkSession, root: str) -> DataFrame:
     """Payer score per subscription, 0 to 365."""
     return score_of(merged_months(Tables(spark, root).monthly_metrics))

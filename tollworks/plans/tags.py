@@ -250,6 +250,34 @@ def lane_audit(reads: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     return agg.withColumn("pct", pct)
 
 
+def lane_rate_audit(reads: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+    """Failure rate (failures over classified reads) per lane, yesterday and over the past
+    week, beside the mean-ratio measure of :func:`lane_audit`.
+
+    ``reads`` should keep message-feed successes, or message lanes would show only
+    failures.  One row per lane with at least one read in the week; a rate is NULL when
+    its period has no reads.
+    """
+    start, end = day_window(as_of or DEFAULT_AS_OF, days)
+    yesterday = end - dt.timedelta(days=1)
+    week = reads.filter((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)) &
+                        F.col("outcome").isin(READ_OK, READ_FAIL))
+    on_yesterday = F.col("day") == F.lit(yesterday)
+    failed = F.col("outcome") == READ_FAIL
+    agg = week.groupBy("operator_id", "plaza", "lane").agg(
+        F.count_if(on_yesterday).alias("yesterday_reads"), F.count_if(on_yesterday & failed).alias("yesterday_failures"),
+        F.count(F.lit(1)).alias("week_reads"), F.count_if(failed).alias("week_failures"))
+
+    def rate(f: str, n: str) -> Column:
+        return F.when(F.col(n) > 0, F.col(f).cast("double") / F.col(n))
+
+    pct = F.when(F.col("week_failures") > 0, F.col("yesterday_failures").cast("double") * 100.0 /
+                 (F.col("week_failures").cast("double") / float(days)))
+    return agg.select("operator_id", "plaza", "lane", "yesterday_reads", "yesterday_failures", "week_reads",
+                      "week_failures", rate("yesterday_failures", "yesterday_reads").alias("yesterday_rate"),
+                      rate("week_failures", "week_reads").alias("week_rate"), pct.alias("pct"))
+
+
 def suppress_lanes(reads: DataFrame, audit: DataFrame, as_of=None, threshold: float = 60.0) -> DataFrame:
     """Drop every read of an audited lane on the audited day when its percentage reaches
     the threshold.  A NULL percentage removes nothing."""
@@ -397,6 +425,15 @@ def faulty_lane_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return lane_audit(_reads(Tables(spark, root), as_of), as_of)
 
 
+def lane_failure_rate_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Failure rates per lane, yesterday and over the past week, with message successes
+    counted as reads."""
+    t = Tables(spark, root)
+    reads = unify_reads(classify_message_reads(t.message_passages, as_of, days),
+                        classify_file_reads(t.file_details, as_of, days), t.lanes, keep_message_successes=True)
+    return lane_rate_audit(reads, as_of, days)
+
+
 def lane_suppressed_reads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold: float = 60.0) -> DataFrame:
     """Unified reads without the audited day's reads of lanes at or above the threshold."""
     reads = _reads(Tables(spark, root), as_of)
