@@ -125,3 +125,22 @@ def test_daily_runs_any_order_equal_backfill(spark, sf001, tmp_path):
     tags.run_daily_increment(spark, sf001, path, order[:3])  # reruns change nothing
     got = tags.read_score_log(spark, path)
     assert_same(got, SQL["daily_score_log"], sf001)
+
+
+def test_copy_sets_expand_exactly_above_and_below_chunk(spark, monkeypatch):
+    from tollworks.sources.tables import SCHEMAS
+    monkeypatch.setattr(tags, "COPY_CHUNK", 3)
+    sent = dt.datetime(2024, 12, 1, 8, 0, 0)
+
+    def row(item_id, device):
+        return (item_id, 1, 7, sent, item_id, 0, 1733040000, 1, 1, device, 1, None, 1, 0)
+
+    rows = [row(1, "AAA")] * 8 + [row(2, "BBB")] * 2 + [row(3, None)] * 4 + [row(4, "CCC")]
+    passages = spark.createDataFrame(rows, SCHEMAS["message_passages"])
+    got = [(r.item_id, r.reason) for r in tags.flag_message_rows(passages).collect()]
+    assert len(got) == len(rows)
+    by_item = {i: sorted((x for j, x in got if j == i), key=str) for i in (1, 2, 3, 4)}
+    assert by_item[1] == [None] + ["duplicate"] * 7
+    assert by_item[2] == [None, "duplicate"]
+    assert by_item[3] == ["null_device"] * 4
+    assert by_item[4] == [None]

@@ -304,6 +304,8 @@ def latest_resends(passages: DataFrame, as_of=None, days: int = 60) -> DataFrame
 
 LATE_DAYS = 7
 COPY_CHUNK = 100_000
+# Partition values of the validated feeds.
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def _late_message() -> Column:
@@ -323,8 +325,10 @@ def flag_message_rows(passages: DataFrame) -> DataFrame:
     """Every message row (copies included) with a quarantine reason or NULL.
 
     Identical rows are grouped first; the first copy of each set keeps its own verdict
-    and the others become 'duplicate'.  A large set is re-expanded in chunks spread
-    over tasks, so a flood of redeliveries never lands in one task.
+    and the others become 'duplicate'.  Sets of up to ``COPY_CHUNK`` copies are expanded
+    where they were grouped; only larger sets are cut into chunks and spread over tasks
+    by a shuffle of those few rows, so a flood of redeliveries never lands in one task
+    and ordinary rows are shuffled once.
     """
     cols = passages.columns
     grouped = passages.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -334,13 +338,20 @@ def flag_message_rows(passages: DataFrame) -> DataFrame:
     rest = (F.when(_blank_device(), "null_device")
             .when(_bad_flag("automatic") | _bad_flag("tag_read") | _bad_flag("ocr"), "bad_flag")
             .otherwise(F.lit("duplicate")))
-    chunks = F.sequence(F.lit(0).cast("long"), ((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))
-    spread = (grouped.withColumn("_first", first).withColumn("_rest", rest)
-              .withColumn("_chunk", F.explode(chunks))
-              .repartition("item_id", "_chunk"))
+    verdicts = grouped.withColumn("_first", first).withColumn("_rest", rest)
+    zero = F.lit(0).cast("long")
+
+    small = (verdicts.filter(F.col("_copies") <= COPY_CHUNK)
+             .withColumn("_copy", F.explode(F.sequence(zero, F.col("_copies") - 1))))
+    chunks = F.sequence(zero, ((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))
     lo = F.col("_chunk") * COPY_CHUNK
     hi = F.least(F.col("_copies"), lo + COPY_CHUNK) - 1
-    rows = spread.withColumn("_copy", F.explode(F.sequence(lo, hi)))
+    large = (verdicts.filter(F.col("_copies") > COPY_CHUNK)
+             .withColumn("_chunk", F.explode(chunks))
+             .repartition("item_id", "_chunk")
+             .withColumn("_copy", F.explode(F.sequence(lo, hi)))
+             .drop("_chunk"))
+    rows = small.unionByName(large)
     reason = F.when(F.col("_copy") == 0, F.col("_first")).otherwise(F.col("_rest"))
     return rows.select(*cols, reason.alias("reason"))
 
@@ -506,22 +517,28 @@ def operator_read_quality(spark: SparkSession, root: str) -> DataFrame:
 def tag_replacement_batch_job(spark: SparkSession, root: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly job: validate both feeds, score the window, pick the batch, store everything.
 
-    Writes under ``out_dir``: ``clean/`` and ``quarantine/`` rows of both feeds, the daily
-    score log partitioned by day (only the window's days are replaced), the score state,
-    the batch history partitioned by batch date, and the batch as one CSV with a header.
+    Writes under ``out_dir``: ``validated/<feed>/`` with every row of both feeds
+    partitioned by ``status`` (clean or quarantine), the daily score log partitioned by
+    day (only the window's days are replaced), the score state, the batch history
+    partitioned by batch date, and the batch as one CSV with a header.  Each feed is
+    validated in one pass and scored from the clean partition of what was stored.
     """
     t = Tables(spark, root)
     ok = F.col("reason").isNull() | (F.col("reason") == "late")
+    schemas = {}
     for name, flagged in (("message_passages", flag_message_rows(t.message_passages)),
                           ("file_details", flag_file_rows(t.file_details))):
-        flagged = flagged.persist()  # one validation pass serves both tables
-        write_table(flagged.filter(ok), f"{out_dir}/clean/{name}")
-        write_table(flagged.filter(~ok), f"{out_dir}/quarantine/{name}")
-        flagged.unpersist()
-
-    clean_msg = spark.read.parquet(out_dir + "/clean/message_passages").drop("reason")
-    clean_file = spark.read.parquet(out_dir + "/clean/file_details").drop("reason")
-    log = _log(t, as_of, _reads(t, as_of, passages=clean_msg, details=clean_file))
+        status = F.when(ok, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+        validated = flagged.withColumn("status", status)
+        schemas[name] = validated.schema
+        write_table(validated, f"{out_dir}/validated/{name}", partition_by=["status"])
+
+    def clean(name: str) -> DataFrame:
+        # The declared schema keeps an empty feed readable (no partition folder at all).
+        stored = spark.read.schema(schemas[name]).parquet(f"{out_dir}/validated/{name}")
+        return stored.filter(F.col("status") == CLEAN).drop("status", "reason")
+
+    log = _log(t, as_of, _reads(t, as_of, passages=clean("message_passages"), details=clean("file_details")))
     replace_partitions(log, out_dir + "/score_log", ["day"])
 
     start, end = day_window(as_of, WINDOW_DAYS)
