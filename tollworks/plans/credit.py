@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tollworks.functions import as_date, date_lit, day_boundaries, norm_lower, norm_upper, ts_lit
 from tollworks.operators.asof import DEFAULT_BUCKET_WIDTH, nearest_marker
 from tollworks.operators.joins import latest_per_key
-from tollworks.session import fresh_output_dir
+from tollworks.session import fresh_output_dir, materialize
 from tollworks.sources.storage import write_table
 from tollworks.sources.tables import Tables
 
@@ -272,13 +272,14 @@ def features_of(profile: DataFrame, hist: DataFrame) -> DataFrame:
 
 
 def build_profile(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    last = last_usage(t.ledger, t.subscriptions)
+    last = materialize(last_usage(t.ledger, t.subscriptions))
     return profile_of(last, credit_days(last, t.ledger), context_of(last, t.ledger, t.subscriptions),
                       t.customers, t.subscriptions, as_of)
 
 
 def build_history(t: Tables) -> DataFrame:
-    return history_of(per_customer_counts(t.ledger, t.subscriptions), payback_of(t.ledger, t.subscriptions))
+    counts = materialize(per_customer_counts(t.ledger, t.subscriptions))
+    return history_of(counts, payback_of(t.ledger, t.subscriptions))
 
 
 def build_features(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -307,7 +308,7 @@ def last_transaction(spark: SparkSession, root: str) -> DataFrame:
 def days_in_credit(spark: SparkSession, root: str) -> DataFrame:
     """Days the account had credit since it last stood at or below zero."""
     t = Tables(spark, root)
-    return credit_days(last_usage(t.ledger, t.subscriptions), t.ledger)
+    return credit_days(materialize(last_usage(t.ledger, t.subscriptions)), t.ledger)
 
 
 def account_context(spark: SparkSession, root: str) -> DataFrame:

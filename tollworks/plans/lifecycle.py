@@ -27,7 +27,7 @@ from tollworks.functions import (
     text_between_first_and_last,
 )
 from tollworks.operators.sequence import exact_quantiles, quantile_columns
-from tollworks.session import fresh_output_dir
+from tollworks.session import fresh_output_dir, materialize
 from tollworks.sources.storage import write_table
 from tollworks.sources.tables import Tables
 
@@ -234,8 +234,14 @@ def partner_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _panel(t: Tables) -> DataFrame:
-    return panel_of(direct_snapshots(t.active_base, t.subscriptions),
-                    partner_snapshots(t.active_base, t.subscriptions), snapshot_months(t.active_base))
+    # Snapshots and panel are each used twice downstream; storing them once keeps the
+    # active base and subscriptions from being rescanned by every branch.
+    snaps = materialize(direct_snapshots(t.active_base, t.subscriptions).withColumn("_branch", F.lit("direct"))
+                        .unionByName(partner_snapshots(t.active_base, t.subscriptions)
+                                     .withColumn("_branch", F.lit(PARTNER))))
+    direct = snaps.filter(F.col("_branch") == "direct").drop("_branch")
+    partner = snaps.filter(F.col("_branch") == PARTNER).drop("_branch")
+    return materialize(panel_of(direct, partner, snapshot_months(t.active_base)))
 
 
 def migration_panel(spark: SparkSession, root: str) -> DataFrame:

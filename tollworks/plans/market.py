@@ -8,7 +8,9 @@ number of lanes.
 
 Only the volume count touches the passage table (one aggregation after a join with the
 lane registry, a fixed-size dimension broadcast behind a size check).  Everything after
-it works on per-operator-month rows, which are few.
+it works on per-operator-month rows, which are few; the queries store that small table
+once in the checkpoint folder, so the passage table is scanned once however many steps
+reuse it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tollworks.functions import month_start, ts_lit
 from tollworks.operators.joins import bounded_broadcast
-from tollworks.session import fresh_output_dir
+from tollworks.session import fresh_output_dir, materialize
 from tollworks.sources.storage import write_table
 from tollworks.sources.tables import Tables
 
@@ -140,7 +142,10 @@ def trend(national: DataFrame, imputed: DataFrame, n: int = 1) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def _canonical(t: Tables) -> DataFrame:
-    return canonical_volume(monthly_volume_of(t.passage_links, lane_registry_of(t.lanes)), t.reported_shares)
+    # One row per operator, month and state, reused by every later step: the passage
+    # table is scanned once.
+    return materialize(canonical_volume(monthly_volume_of(t.passage_links, lane_registry_of(t.lanes)),
+                                        t.reported_shares))
 
 
 def _imputed(t: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tollworks.outputDir"
 
@@ -69,6 +69,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    For results with one row per customer, person, operator-month or similar that several
+    branches of a plan reuse: without it each branch rescans and re-aggregates the fact
+    table.  The stored copy also cuts the lineage, so a lost executor recomputes nothing
+    upstream of it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Base folder for tables the jobs write when the caller names none.
 
