@@ -24,6 +24,7 @@ QUERIES = {
     "lifetime_summary": lifecycle.lifetime_summary,
     "lifetime_summary_weighted": lifecycle.lifetime_summary_weighted,
     "dispute_summary": lifecycle.dispute_summary,
+    "operator_dispute_rates": lifecycle.operator_dispute_rates,
 }
 
 
@@ -33,7 +34,8 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["direct_snapshot", "migration_paths", "lifetime_summary",
-                                  "segment_migration_matrix", "lifetime_summary_weighted"])
+                                  "segment_migration_matrix", "lifetime_summary_weighted",
+                                  "operator_dispute_rates"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), SQL[name], odd)
 

@@ -7,7 +7,8 @@ dispute?
 * Lifetime: time from a chain's root subscription to each cancellation in the chain
   ("lifetime" here is time, not money), counted by cohort and summarised per product,
   over cohort rows or with every subscription counted.
-* Disputes: monthly counts of disputed transactions by outcome.
+* Disputes: monthly counts of disputed transactions by outcome, and dispute and approval
+  rates per road operator.
 
 A snapshot month is computed from that month's rows only, so adding a later month never
 changes earlier snapshots.  Path enumeration works inside one row per person with array
@@ -26,6 +27,7 @@ from tollworks.functions import (
     day_boundaries, month_boundaries, month_start, norm_lower, tax_digits, tax_is_person, tax_key,
     text_between_first_and_last,
 )
+from tollworks.operators.joins import bounded_broadcast
 from tollworks.operators.sequence import exact_quantiles, quantile_columns
 from tollworks.session import fresh_output_dir, materialize
 from tollworks.sources.storage import write_table
@@ -210,13 +212,42 @@ def transitions_of(panel: DataFrame, months: list[dt.date]) -> DataFrame:
                     (F.col("people") / F.col("_from_people")).alias("share")))
 
 
+def dispute_status() -> Column:
+    """Dispute status in one spelling: lower case, trimmed, blanks as underscores."""
+    return F.regexp_replace(F.lower(F.trim(F.col("dispute_status"))), " ", "_")
+
+
 def disputes_of(links: DataFrame) -> DataFrame:
-    status = F.regexp_replace(F.lower(F.trim(F.col("dispute_status"))), " ", "_")
-    rows = links.filter(F.col("disputed_at").isNotNull()).withColumn("_status", status)
+    rows = links.filter(F.col("disputed_at").isNotNull()).withColumn("_status", dispute_status())
     return rows.groupBy(F.year("disputed_at").alias("year"), F.month("disputed_at").alias("month")).agg(
         *[F.count_if(F.col("_status") == s).cast("long").alias(s) for s in DISPUTE_STATES])
 
 
+def operator_disputes_of(links: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Per road operator and month of passage: transactions, disputes by outcome, the
+    share of transactions disputed and the share of decided disputes approved.
+
+    Transactions are counted per (lane, month) first, so the join with the lanes (a
+    fixed-size dimension, broadcast behind a size check) sees one row per lane-month.
+    Lanes missing from the lane table fall under a NULL operator.
+    """
+    status = dispute_status()
+    disputed = F.col("disputed_at").isNotNull()
+    per_lane = links.groupBy("lane_id", month_start("passed_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(disputed).alias("disputed"),
+        *[F.count_if(disputed & (status == s)).alias(s) for s in DISPUTE_STATES])
+    # A lane listed twice takes its smallest operator id, so the result is deterministic.
+    ops = bounded_broadcast(lanes.groupBy("lane_id").agg(F.min("operator_id").alias("operator_id")))
+    counts = ["transactions", "disputed", *DISPUTE_STATES]
+    per_op = (per_lane.join(ops, on="lane_id", how="left")
+              .groupBy("operator_id", "month").agg(*[F.sum(c).cast("long").alias(c) for c in counts]))
+    decided = F.col("approved") + F.col("refused")
+    return per_op.select(
+        "operator_id", "month", *counts,
+        (F.col("disputed") / F.col("transactions")).alias("dispute_rate"),
+        F.when(decided > 0, F.col("approved") / decided).alias("approval_rate"))
+
+
 # ---------------------------------------------------------------------------------------
 # Queries over a folder of input tables
 # ---------------------------------------------------------------------------------------
@@ -285,6 +316,12 @@ def dispute_summary(spark: SparkSession, root: str) -> DataFrame:
     return disputes_of(Tables(spark, root).passage_links)
 
 
+def operator_dispute_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Disputes per road operator and month of passage, with dispute and approval rates."""
+    t = Tables(spark, root)
+    return operator_disputes_of(t.passage_links, t.lanes)
+
+
 def run_migration_study(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write monthly snapshots (partitioned by month), the panel and the path counts."""
     t = Tables(spark, root)
