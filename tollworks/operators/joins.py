@@ -6,20 +6,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Dimension tables (lanes, parameters, reported shares) are broadcast only below this
-# many rows; above it the join falls back to Spark's own choice (shuffle or AQE broadcast).
+# many rows and below this estimated size; above either bound the join falls back to
+# Spark's own choice (shuffle, or a broadcast that adaptive execution proves at run time).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# Bytes per value used to bound a row's size; text and binary count as their average
+# length in Spark's size estimates, nested and unknown types generously.
+_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "bigint": 8,
+          "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20, "binary": 100}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    The check is a bounded count: it stops after ``max_rows + 1`` rows, so it is cheap
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """Estimated in-memory bytes of one row of ``schema`` (8 bytes of row overhead)."""
+    total = 8
+    for field in schema.fields:
+        name = field.dataType.simpleString()
+        if isinstance(field.dataType, T.DecimalType):
+            total += 8 if field.dataType.precision <= 18 else 16
+        else:
+            total += _WIDTH.get(name, 200)
+    return total
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows and
+    that those rows fit in ``max_bytes`` by the estimated row width.
+
+    The check is a bounded count: it stops after the bound plus one row, so it is cheap
     even when the table turns out to be large.  Larger tables are returned unhinted.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = max(1, min(max_rows, max_bytes // estimated_row_bytes(df.schema)))
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
