@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollworks.operators.joins import bounded_broadcast
 from tollworks.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -27,7 +28,7 @@ def ranked_with_sizes(df: DataFrame, order: Sequence[Column], group_cols: Sequen
 
     Returns the numbered rows and a table of group sizes (``group_cols..., _n``).  Meant
     for few groups (none, a label, a metric): the per-partition count table has at most
-    one row per (partition, group) boundary and is broadcast.  ``order`` should be a total
+    one row per (partition, group) boundary and is broadcast after a size check.  ``order`` should be a total
     order (add a unique key) when ties must be numbered reproducibly.
     """
     spark = df.sparkSession
@@ -44,11 +45,15 @@ def ranked_with_sizes(df: DataFrame, order: Sequence[Column], group_cols: Sequen
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if checkpoint:
+        # At most one row per (partition, group): stored once, its size is then checked
+        # cheaply before it is broadcast.
+        counts = counts.checkpoint(eager=True)
     sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_n"))
 
     # Renamed columns referenced by name: both sides derive from ``ordered``.
-    small = F.broadcast(counts.select(F.col("_part").alias("_s_part"),
-                                      *[F.col(g).alias("_s_" + g) for g in group_cols], "_offset", "_first"))
+    small = bounded_broadcast(counts.select(F.col("_part").alias("_s_part"),
+                                            *[F.col(g).alias("_s_" + g) for g in group_cols], "_offset", "_first"))
     cond = F.col("_part") == F.col("_s_part")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col("_s_" + g))
@@ -94,7 +99,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_col
     cond = F.col("_pos") == F.col("_w_pos")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col("_w_" + c))
-    picked = numbered.join(F.broadcast(wanted), cond, "inner").select(
+    picked = numbered.join(bounded_broadcast(wanted), cond, "inner").select(
         *group_cols, F.col("_w_prob").alias("prob"), "_pos", "_v")
 
     # Bring the two neighbouring values of each target rank together and interpolate.
