@@ -24,6 +24,7 @@ ORACLE_QUERIES = {
     "replacement_batch_top": tags.replacement_batch_top,
     "faulty_lane_audit": tags.faulty_lane_audit,
     "lane_failure_rate_audit": tags.lane_failure_rate_audit,
+    "lane_failure_trend": tags.lane_failure_trend,
     "lane_suppressed_reads": tags.lane_suppressed_reads,
     "operator_read_quality": tags.operator_read_quality,
     "passage_feed_validation": tags.passage_feed_validation,
@@ -38,7 +39,7 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["daily_score_log", "tag_scores", "passage_feed_validation",
-                                  "lane_failure_rate_audit"])
+                                  "lane_failure_rate_audit", "lane_failure_trend"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(ORACLE_QUERIES[name](spark, odd), SQL[name], odd)
 
@@ -144,3 +145,18 @@ def test_copy_sets_expand_exactly_above_and_below_chunk(spark, monkeypatch):
     assert by_item[2] == [None, "duplicate"]
     assert by_item[3] == ["null_device"] * 4
     assert by_item[4] == [None]
+
+
+def test_trailing_rate_pools_the_last_seven_calendar_days(spark):
+    d = dt.date(2024, 12, 1)
+    rows = [("file", 9, d, 1, 1, "D1", 1), ("file", 9, d, 1, 1, "D2", 0),
+            ("file", 9, d + dt.timedelta(days=3), 1, 1, "D1", 1),
+            ("file", 9, d + dt.timedelta(days=6), 1, 1, "D1", 0),
+            ("file", 9, d + dt.timedelta(days=7), 1, 1, "D3", 0)]
+    reads = spark.createDataFrame(rows, "feed string, operator_id long, day date, plaza int, lane int, "
+                                        "device_id string, outcome int")
+    got = {r.day: (r.failure_rate, r.trailing_reads, r.trailing_rate) for r in tags.lane_rate_trend(reads).collect()}
+    assert got[d] == (0.5, 2, 0.5)
+    assert got[d + dt.timedelta(days=6)] == (0.0, 4, 0.5)
+    # Seven days later the first day has left the range.
+    assert got[d + dt.timedelta(days=7)] == (0.0, 3, pytest.approx(1 / 3))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -278,6 +278,26 @@ def lane_rate_audit(reads: DataFrame, as_of=None, days: int = 7) -> DataFrame:
                       rate("week_failures", "week_reads").alias("week_rate"), pct.alias("pct"))
 
 
+def lane_rate_trend(reads: DataFrame, trail_days: int = 7) -> DataFrame:
+    """Daily failure rate per lane with the pooled rate of the trailing ``trail_days``
+    calendar days (failures over reads of the days present in that range).
+
+    Reads are counted per lane and day first; the trailing window then runs over at most
+    one row per lane and day, so its partitions are small whatever the feed volume.
+    """
+    failed = F.col("outcome") == READ_FAIL
+    daily = (reads.filter(F.col("outcome").isin(READ_OK, READ_FAIL))
+             .groupBy("operator_id", "plaza", "lane", "day")
+             .agg(F.count(F.lit(1)).alias("reads"), F.count_if(failed).alias("failures")))
+    trailing = (Window.partitionBy("operator_id", "plaza", "lane").orderBy(F.unix_date("day"))
+                .rangeBetween(-(trail_days - 1), 0))
+    return (daily
+            .withColumn("failure_rate", F.col("failures") / F.col("reads"))
+            .withColumn("trailing_reads", F.sum("reads").over(trailing))
+            .withColumn("trailing_failures", F.sum("failures").over(trailing))
+            .withColumn("trailing_rate", F.col("trailing_failures") / F.col("trailing_reads")))
+
+
 def suppress_lanes(reads: DataFrame, audit: DataFrame, as_of=None, threshold: float = 60.0) -> DataFrame:
     """Drop every read of an audited lane on the audited day when its percentage reaches
     the threshold.  A NULL percentage removes nothing."""
@@ -445,6 +465,16 @@ def lane_failure_rate_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return lane_rate_audit(reads, as_of, days)
 
 
+def lane_failure_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = WINDOW_DAYS,
+                       trail_days: int = 7) -> DataFrame:
+    """Daily failure rate per lane over the scoring window, with a trailing weekly rate,
+    so a sudden fault can be told from a slow decline."""
+    t = Tables(spark, root)
+    reads = unify_reads(classify_message_reads(t.message_passages, as_of, days),
+                        classify_file_reads(t.file_details, as_of, days), t.lanes, keep_message_successes=True)
+    return lane_rate_trend(reads, trail_days)
+
+
 def lane_suppressed_reads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold: float = 60.0) -> DataFrame:
     """Unified reads without the audited day's reads of lanes at or above the threshold."""
     reads = _reads(Tables(spark, root), as_of)
