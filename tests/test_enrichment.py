@@ -36,6 +36,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 
 
 def test_tax_key_ignores_format(spark):
+    # Made-up tax ids in several formats, for the test.
     df = spark.createDataFrame([(1, "001.234.567-89"), (2, " 123456789 "), (3, None), (4, "00.000.007/9320-02")],
                                "customer_id long, tax_id string")
     rows = {r.customer_id: (r.tax_key, r.is_person) for r in enrichment.tax_keys_of(df).collect()}
