@@ -22,7 +22,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tollworks-tests-")
     session = build_session(
         master="local[4]", shuffle_partitions=8,
-        extra={"spark.tollworks.outputDir": scratch + "/out", "spark.driver.memory": "4g"})
+        extra={"spark.tollworks.outputDir": scratch + "/out", "spark.driver.memory": "4g",
+               "spark.sql.warehouse.dir": scratch + "/warehouse"})
     session.sparkContext.setCheckpointDir(scratch + "/ckpt")
     yield session
 
