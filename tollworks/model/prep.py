@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollworks.functions import norm_lower, slugify
+from tollworks.operators.joins import bounded_broadcast
 from tollworks.operators.sequence import exact_quantiles, ranked_with_sizes
 
 RAW_NUMERIC = ["loans", "loans_highway", "loans_parking", "loans_membership", "uses_highway", "uses_parking",
@@ -66,7 +67,7 @@ def stratified_split_of(labels: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     keyed = labels.select("customer_id", "label",
                           F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id").cast("string"))).alias("_h"))
     numbered, sizes = ranked_with_sizes(keyed, [F.col("_h").asc(), F.col("customer_id").asc()], ["label"], "_r", 0)
-    joined = numbered.join(F.broadcast(sizes.withColumnRenamed("label", "_l")),
+    joined = numbered.join(bounded_broadcast(sizes.withColumnRenamed("label", "_l")),
                            F.col("label").eqNullSafe(F.col("_l")), "inner")
     n = F.col("_n")
     split = (F.when(F.col("_r") < F.floor(n * SPLIT_CUTS[0]), "train")

@@ -27,7 +27,7 @@ from tollworks.model import evaluation as ev
 from tollworks.model import explain, prep, train
 from tollworks.operators.sequence import exact_quantiles
 from tollworks.plans import credit
-from tollworks.session import fresh_output_dir
+from tollworks.session import fresh_output_dir, materialize
 from tollworks.sources.storage import export_csv, write_table
 from tollworks.sources.tables import Tables
 
@@ -123,7 +123,10 @@ def default_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled_features(spark: SparkSession, root: str) -> DataFrame:
-    features = credit.build_features(Tables(spark, root))
+    # The features (one row per customer) are stored once: the labels, the leading
+    # category counts and the result then read them instead of rebuilding them from the
+    # ledger each time.
+    features = materialize(credit.build_features(Tables(spark, root)))
     return ev.default_labels_of(features).select("customer_id").join(features, on="customer_id", how="inner")
 
 
