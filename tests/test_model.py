@@ -10,7 +10,6 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tollworks.model import evaluation as ev

@@ -12,7 +12,6 @@ operator, not a single-partition window.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
