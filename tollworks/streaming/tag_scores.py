@@ -9,6 +9,8 @@ unified exactly as in batch, then handled in ``foreachBatch``:
    replace those day partitions of the log (through a staging folder, so no plan reads
    and overwrites the same path).
 
+No watermark is set: a watermark would finalise a day once its lateness bound passed and
+drop later rows, while a passage counts on its passage day however late it is billed.
 The reads table is the state: a day's score is always recomputed from all of its reads,
 so the floor at zero applies to the whole day and never to a micro-batch, late rows count
 on their passage day however late they arrive, and a micro-batch replayed after a
