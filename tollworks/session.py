@@ -4,7 +4,7 @@ Every job in this package is plain DataFrame code, so it runs on any session.  T
 settings below are the ones the jobs are designed around: UTC as the session zone
 (passage days are UTC dates), adaptive query execution with skew-join splitting
 (the fleet account and the busiest device hold a large share of the ledger and
-passage rows), and no Spark UI.
+passage rows), shuffle partitions coalesced toward 256 MB each, and no Spark UI.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
