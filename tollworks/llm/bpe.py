@@ -121,7 +121,7 @@ class ByteBpe:
     #: A space before a visible character always starts a new match of the split pattern.
     PIECES = re.compile(r"(?= [^\s\x1c-\x1f])")
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remember: int = 600_000):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remember: int = 1_500_000):
         self.ranks = read_ranks(path)
         self.bytes_of = {rank: token for token, rank in self.ranks.items()}
         self.table = MergeTable(self.ranks)
