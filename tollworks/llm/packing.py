@@ -43,7 +43,7 @@ class WordTokenizer:
     tokenized once and its ids are reused.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -55,14 +55,15 @@ class WordTokenizer:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Words are looked up without the marks that end them: marks after a letter are tokens of their own."""
+        """Words are looked up in lower case, as the vocabulary has them, and without the marks that end
+        them, which are tokens of their own after a letter."""
         parts = {}
         for word in words:
             stem = word.rstrip(MARKS)
-            if stem != word and stem.isalpha():
-                parts[word] = (stem, word[len(stem):])
-        new = [w for w in {*chain.from_iterable(parts.values()), *(w for w in words if w not in parts)}
-               if w not in self.known]
+            marks = word[len(stem):] if stem.isalpha() else ""
+            stem = word[:len(word) - len(marks)]
+            parts[word] = (stem.lower() if stem.isascii() else stem, marks)
+        new = [w for w in set(chain.from_iterable(parts.values())) if w not in self.known]
         self.known.update(zip(new, self._direct(new)))
         self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in parts.items())
 
