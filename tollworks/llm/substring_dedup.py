@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already holds, byte for byte.
 
 A passage is repeated where a string of 50 bytes also starts in a document with a smaller id.
-Each such string is dealt out by its anchor, the 16 bytes in it with the smallest hash, so
+Each such string is dealt out by its anchor, the 12 bytes in it with the smallest hash, so
 equal strings meet in one shard, and neighbouring strings with one anchor travel as one
 segment.  A shard drops anchors that only one document has, sorts the remaining strings so
 that equal ones are neighbours, and compares neighbours byte by byte.
@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 
 from tollworks.llm.corpus import id_and_text, table, text_slices
 
-ANCHOR = 16
+ANCHOR = 12
 SLICE_BYTES = 2_000_000
+#: Strings compared at a time within a shard; those of one anchor stay together.
+STRINGS_AT_ONCE = 1_000_000
 SEGMENT_SCHEMA = "shard int, ids binary, starts binary, lengths binary, anchors binary, content binary"
 RANGE_SCHEMA = "doc_id long, start long, stop long"
 
 
 def anchor_hash(content: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """Hash of the 16 bytes at each position."""
+    """Hash of the ``ANCHOR`` bytes at each position."""
     words = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
     if isinstance(at, slice):
-        first, second = words[:-8], words[8:]
+        first, second = words[:8 - ANCHOR], words[ANCHOR - 8:]
     else:
-        first, second = words[at], words[at + 8]
+        first, second = words[at], words[at + ANCHOR - 8]
     mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second * np.uint64(0xC2B2AE3D27D4EB4F))
     mixed ^= mixed >> np.uint64(32)
     return mixed * np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +42,7 @@ def anchor_hash(content: np.ndarray, at: np.ndarray | slice = slice(None)) -> np
 
 def segments(content: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end and anchor of each run of ``length``-byte strings that share their anchor."""
-    keys = (anchor_hash(content) >> np.uint64(24) << np.uint64(24)) | np.arange(len(content) - 15, dtype=np.uint64)
+    keys = (anchor_hash(content) >> np.uint64(24) << np.uint64(24)) | np.arange(len(content) - ANCHOR + 1, dtype=np.uint64)
     width, wanted = 1, length - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -75,12 +77,14 @@ def slices(batches: Iterable[pa.RecordBatch], overlap: int) -> Iterator[list[tup
             yield part
 
 
-def pack_numbers(numbers, kind: str) -> bytes:
-    return zstandard.compress(np.asarray(numbers, kind).tobytes(), 1)
+def pack_numbers(numbers: np.ndarray, kind: str) -> bytes:
+    """Differences from number to number, compressed."""
+    return zstandard.compress(np.diff(numbers, prepend=0).astype(kind).tobytes())
 
 
 def unpack_numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), kind)
+    parts = [np.cumsum(np.frombuffer(zstandard.decompress(x), kind), dtype=np.int64) for x in column.to_pylist()]
+    return np.concatenate(parts) if parts else np.empty(0, np.int64)
 
 
 def deal_out(docs: DataFrame, shards: int, length: int) -> DataFrame:
@@ -103,7 +107,7 @@ def deal_out(docs: DataFrame, shards: int, length: int) -> DataFrame:
             part = np.searchsorted(ends, starts, side="right")
             ids = np.array([doc_id for doc_id, *_ in parts])[part]
             places = starts + np.array([offset for _, offset, _ in parts])[part] - (ends - sizes)[part]
-            if len(owner) > 1_000_000:
+            if len(owner) > 250_000:
                 owner.clear()
             texts = [whole[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
             repeated = np.zeros(len(texts), bool)
@@ -122,9 +126,9 @@ def deal_out(docs: DataFrame, shards: int, length: int) -> DataFrame:
             for a, b in zip(bounds, bounds[1:]):
                 own = order[a:b]
                 known = shard[own[0]] >= shards
-                rows.append((int(shard[own[0]] % shards), pack_numbers(ids[own], "<i8"), pack_numbers(places[own], "<i8"),
-                             pack_numbers(lengths[own], "<i4"), pack_numbers((anchors - starts)[own], "u1"),
-                             b"" if known else zstandard.compress(b"".join(texts[i] for i in own.tolist()), 1)))
+                rows.append((int(shard[own[0]] % shards), pack_numbers(ids[own], "<i8"), pack_numbers(places[own], "<i4"),
+                             pack_numbers(lengths[own], "<i2"), pack_numbers((anchors - starts)[own], "<i2"),
+                             b"" if known else zstandard.compress(b"".join(texts[i] for i in own.tolist()))))
             names = [c.split()[0] for c in SEGMENT_SCHEMA.split(", ")]
             kinds = [pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else
@@ -158,26 +162,30 @@ def repeated_ranges(shard: pa.Table, length: int) -> pa.Table:
     """Byte ranges of the shard's segments that a document with a smaller id also has."""
     known = pa.compute.equal(pa.compute.binary_length(shard["content"]), 0)
     local, rest = shard.filter(known), shard.filter(pa.compute.invert(known))
-    found = [(unpack_numbers(local["ids"], "<i8"), start := unpack_numbers(local["starts"], "<i8"),
-              start + unpack_numbers(local["lengths"], "<i4"))]
+    found = [(unpack_numbers(local["ids"], "<i8"), start := unpack_numbers(local["starts"], "<i4"),
+              start + unpack_numbers(local["lengths"], "<i2"))]
     if rest.num_rows:
         content = np.frombuffer(b"".join(map(zstandard.decompress, rest["content"].to_pylist())) + bytes(8), np.uint8)
-        ids, places = unpack_numbers(rest["ids"], "<i8"), unpack_numbers(rest["starts"], "<i8")
-        lengths = unpack_numbers(rest["lengths"], "<i4").astype(np.int64)
+        ids, places = unpack_numbers(rest["ids"], "<i8"), unpack_numbers(rest["starts"], "<i4")
+        lengths = unpack_numbers(rest["lengths"], "<i2")
         begins = np.cumsum(lengths) - lengths
-        key = anchor_hash(content, begins + unpack_numbers(rest["anchors"], "u1"))
+        key = anchor_hash(content, begins + unpack_numbers(rest["anchors"], "<i2"))
         order = np.argsort(key)
         group = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
         shared = np.minimum.reduceat(ids[order], group) < np.maximum.reduceat(ids[order], group)
-        kept = np.sort(order[np.repeat(shared, np.diff(np.r_[group, len(order)]))])
-        if len(kept):
-            strings = lengths[kept] - length + 1
-            owner = np.repeat(kept, strings)
-            inside = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-            order, kinds = equal_strings(content, begins[owner] + inside, length)
-            smallest = np.minimum.reduceat(ids[owner][order], kinds)
+        strings = lengths - length + 1
+        held = np.cumsum(np.add.reduceat(strings[order], group) * shared) // STRINGS_AT_ONCE
+        batch_of = np.repeat(np.where(shared, held, -1), np.diff(np.r_[group, len(order)]))
+        for batch in range(int(held[-1]) + 1):
+            kept = np.sort(order[batch_of == batch])
+            if not len(kept):
+                continue
+            owner = np.repeat(kept, strings[kept])
+            inside = np.arange(len(owner)) - np.repeat(np.cumsum(strings[kept]) - strings[kept], strings[kept])
+            ordered, kinds = equal_strings(content, begins[owner] + inside, length)
+            smallest = np.minimum.reduceat(ids[owner][ordered], kinds)
             repeated = np.zeros(len(owner), bool)
-            repeated[order] = ids[owner][order] > np.repeat(smallest, np.diff(np.r_[kinds, len(order)]))
+            repeated[ordered] = ids[owner][ordered] > np.repeat(smallest, np.diff(np.r_[kinds, len(ordered)]))
             joined = (owner[1:] == owner[:-1]) & repeated[1:] & repeated[:-1]
             first = np.flatnonzero(repeated & ~np.r_[False, joined])
             last = np.flatnonzero(repeated & ~np.r_[joined, False])
@@ -197,7 +205,7 @@ def without_repeats(content: bytes, starts: list[int], stops: list[int]) -> tupl
     return b"".join((*kept, content[max(at, 0):])), runs
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 16_000_000,
+def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 10_000_000,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with what is left of its text: doc_id, n_bytes, n_spans and kept (binary).
 
