@@ -98,7 +98,9 @@ def imputer_stage(medians: dict[str, float | None]) -> Transformer:
         return "CAST(NULL AS DOUBLE)" if v is None else repr(float(v))
     lo, hi = AGE_RANGE
     stmt = ("SELECT *, "
-            f"coalesce(CAST(least(greatest(age_raw, {lo}), {hi}) AS DOUBLE), {lit(medians['age'])}) AS age, "
+            # greatest() skips NULL, so a missing age is told apart first
+            f"CASE WHEN age_raw IS NULL THEN {lit(medians['age'])} "
+            f"ELSE CAST(least(greatest(age_raw, {lo}), {hi}) AS DOUBLE) END AS age, "
             f"coalesce(CAST(mean_top_up_raw AS DOUBLE), {lit(medians['mean_top_up'])}) AS mean_top_up "
             "FROM __THIS__")
     return SQLTransformer(statement=stmt)
@@ -125,10 +127,11 @@ NUMERIC_RAW = RAW_NUMERIC + ["age_raw", "mean_top_up_raw"]
 
 def raw_frame(features: DataFrame) -> DataFrame:
     """Model inputs before fitting: numeric columns as double, categories cleaned, state
-    slugged and plan as stored (collapsed later by a fitted stage)."""
+    slugged and plan as stored (collapsed later by a fitted stage).  A customer without
+    loans, uses or entries has counts and a mean balance of 0."""
     cleaned = clean_categories_of(features)
     base = features.select(
-        "customer_id", *[F.col(c).cast("double").alias(c) for c in RAW_NUMERIC],
+        "customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in RAW_NUMERIC],
         F.col("age").cast("double").alias("age_raw"), F.col("mean_top_up").cast("double").alias("mean_top_up_raw"),
         slugify("state").alias("state_slug"), F.col("plan").alias("plan_raw"),
         F.col("is_person").cast("string").alias("is_person"))
@@ -164,6 +167,15 @@ def leading_categories(frame: DataFrame) -> tuple[list[str], list[str]]:
             leading_values(frame, F.col("plan_raw"), KEEP_PLANS))
 
 
+def level_stage(levels: dict[str, list[str]]) -> tuple[Transformer, list[str]]:
+    """A saveable stage with one 0/1 column per level but the first, and the names of those columns.
+    A value that was not among the levels counts as the first."""
+    flags = {f"{c}_{i}": f"CASE WHEN {c} = {_sql_text(v)} THEN 1D ELSE 0D END"
+             for c, values in levels.items() for i, v in enumerate(values) if i}
+    columns = "".join(f", {expression} AS {name}" for name, expression in flags.items())
+    return SQLTransformer(statement=f"SELECT *{columns} FROM __THIS__"), list(flags)
+
+
 def fit_preparation(train: DataFrame, states: list[str], plans: list[str], linear: bool = False) -> PipelineModel:
     """Fit the preparation on training rows: collapse, impute, encode, (standardise),
     assemble.
@@ -174,22 +186,21 @@ def fit_preparation(train: DataFrame, states: list[str], plans: list[str], linea
                                             F.col("mean_top_up_raw").alias("mean_top_up")))
     collapse = collapse_stage(states, plans)
     imputer = imputer_stage(medians)
-    order = "alphabetDesc" if linear else "alphabetAsc"
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType=order, handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
-                            dropLast=linear, handleInvalid="keep")
     numeric = RAW_NUMERIC + IMPUTED
-    stages = [collapse, imputer, *indexers, encoder]
     if linear:
-        imputed_train = imputer.transform(train)
-        stages.append(standardizer_stage(imputed_train, numeric))
-        num_cols = [f"z_{c}" for c in numeric]
-    else:
-        num_cols = numeric
-    stages.append(VectorAssembler(inputCols=num_cols + [f"{c}_oh" for c in CATEGORICAL], outputCol="features",
-                                  handleInvalid="keep"))
-    return Pipeline(stages=stages).fit(train)
+        cleaned = imputer.transform(collapse.transform(train))
+        found = cleaned.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in CATEGORICAL]).first()
+        levels, flags = level_stage({c: found[c] for c in CATEGORICAL})
+        assembler = VectorAssembler(inputCols=[f"z_{c}" for c in numeric] + flags, outputCol="features",
+                                    handleInvalid="keep")
+        return Pipeline(stages=[collapse, imputer, levels, standardizer_stage(cleaned, numeric), assembler]).fit(train)
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
+                for c in CATEGORICAL]
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
+                            dropLast=False, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in CATEGORICAL], outputCol="features",
+                                handleInvalid="keep")
+    return Pipeline(stages=[collapse, imputer, *indexers, encoder, assembler]).fit(train)
 
 
 def feature_names(prepared: DataFrame, column: str = "features") -> list[str]:

@@ -83,7 +83,7 @@ def model_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, seed: int
         labels = ev.default_labels_of(features).persist()
         split = prep.stratified_split_of(labels, seed).persist()
         frame = prep.model_frame(labels, features, split).persist()
-        states, plans = prep.leading_categories(frame)
+        states, plans = prep.leading_categories(frame.filter(F.col("split") == "train"))
         _CONTEXTS[key] = ModelContext(features, labels, split, frame, states, plans)
     return _CONTEXTS[key]
 

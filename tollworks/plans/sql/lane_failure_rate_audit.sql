@@ -5,13 +5,14 @@ WITH msg AS (
               WHEN automatic = 0 AND tag_read = 0 AND ocr = 0 AND manual_reason = 2 THEN 1
               ELSE 2 END AS outcome
   FROM message_passages m WHERE resend_no = 0
+  QUALIFY row_number() OVER (PARTITION BY item_id) = 1
 ), ops AS (SELECT DISTINCT operator_code, operator_id FROM lanes),
 reads AS (
-  SELECT DISTINCT 'message' AS feed, o.operator_id, day, plaza, lane, upper(trim(device_id)) AS device_id, outcome
+  SELECT 'message' AS feed, o.operator_id, day, plaza, lane, upper(trim(device_id)) AS device_id, outcome
   FROM msg LEFT JOIN ops o ON o.operator_code = msg.operator_code
   WHERE day >= DATE '2024-12-25' AND day < DATE '2025-01-01' AND outcome IN (0, 1) AND device_id IS NOT NULL
-  UNION
-  SELECT DISTINCT 'file', operator_id, CAST(passed_at AS DATE), plaza, lane, upper(trim(device_id)),
+  UNION ALL
+  SELECT 'file', operator_id, CAST(passed_at AS DATE), plaza, lane, upper(trim(device_id)),
          CASE WHEN passage_status = 1 THEN 1 ELSE 0 END
   FROM file_details
   WHERE billing_status <> 2 AND device_id IS NOT NULL

@@ -116,6 +116,18 @@ def unify_reads(message: DataFrame, file: DataFrame, lanes: DataFrame,
     return both.filter((F.col("outcome") != UNCLASSIFIED) & F.col("device_id").isNotNull()).distinct()
 
 
+def counted_reads(message: DataFrame, file: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Both feeds with one row per classified passage, for failure rates.
+
+    Unlike :func:`unify_reads`, passages of one tag at one lane on one day each count; only
+    redelivered copies of a message (same ``item_id``) count once.
+    """
+    columns = ["operator_id", "day", "plaza", "lane", "device_id", "outcome"]
+    msg = message.dropDuplicates(["item_id"]).join(operator_codes(lanes), on="operator_code", how="left")
+    both = msg.select(*columns).unionByName(file.select(*columns))
+    return both.filter((F.col("outcome") != UNCLASSIFIED) & F.col("device_id").isNotNull())
+
+
 # ---------------------------------------------------------------------------------------
 # Subscriptions, segments and weights
 # ---------------------------------------------------------------------------------------
@@ -460,8 +472,8 @@ def lane_failure_rate_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """Failure rates per lane, yesterday and over the past week, with message successes
     counted as reads."""
     t = Tables(spark, root)
-    reads = unify_reads(classify_message_reads(t.message_passages, as_of, days),
-                        classify_file_reads(t.file_details, as_of, days), t.lanes, keep_message_successes=True)
+    reads = counted_reads(classify_message_reads(t.message_passages, as_of, days),
+                          classify_file_reads(t.file_details, as_of, days), t.lanes)
     return lane_rate_audit(reads, as_of, days)
 
 
@@ -470,8 +482,8 @@ def lane_failure_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days
     """Daily failure rate per lane over the scoring window, with a trailing weekly rate,
     so a sudden fault can be told from a slow decline."""
     t = Tables(spark, root)
-    reads = unify_reads(classify_message_reads(t.message_passages, as_of, days),
-                        classify_file_reads(t.file_details, as_of, days), t.lanes, keep_message_successes=True)
+    reads = counted_reads(classify_message_reads(t.message_passages, as_of, days),
+                          classify_file_reads(t.file_details, as_of, days), t.lanes)
     return lane_rate_trend(reads, trail_days)
 
 
@@ -512,7 +524,7 @@ def replacement_batch_top(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, s
            .select("subscription_id", "tag_id", "serial", "segment", "score",
                    F.lit(batch_no).cast("int").alias("batch_no"), date_lit(as_of).alias("batch_date")))
     replace_partitions(top, history, ["batch_date"])
-    batch = (spark.read.parquet(history).filter(F.col("batch_date") == F.lit(as_date(as_of)))
+    batch = (spark.read.schema(top.schema).parquet(history).filter(F.col("batch_date") == F.lit(as_date(as_of)))
              .select("subscription_id", "tag_id", "serial", "segment", "score",
                      F.col("batch_date").cast("date").alias("batch_date"),
                      F.col("batch_no").cast("int").alias("batch_no")))
@@ -526,7 +538,7 @@ def next_batch_no(spark: SparkSession, history: str, as_of) -> int:
     (so a rerun gets the same number)."""
     if not path_exists(spark, history):
         return 1
-    prev = (spark.read.parquet(history)
+    prev = (spark.read.schema("batch_no int, batch_date date").parquet(history)
             .filter(F.col("batch_date") != F.lit(as_date(as_of)))
             .agg(F.max("batch_no")).first()[0])
     return int(prev or 0) + 1
@@ -569,10 +581,9 @@ def tag_replacement_batch_job(spark: SparkSession, root: str, out_dir: str, as_o
         return stored.filter(F.col("status") == CLEAN).drop("status", "reason")
 
     log = _log(t, as_of, _reads(t, as_of, passages=clean("message_passages"), details=clean("file_details")))
-    replace_partitions(log, out_dir + "/score_log", ["day"])
-
     start, end = day_window(as_of, WINDOW_DAYS)
-    stored_log = (spark.read.parquet(out_dir + "/score_log")
+    replace_log_days(log, out_dir + "/score_log", [start + dt.timedelta(days=i) for i in range((end - start).days)])
+    stored_log = (read_score_log(spark, out_dir + "/score_log")
                   .filter((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end))))
     state = tag_state(t.subscriptions, t.active_base, stored_log, as_of)
     write_table(state, out_dir + "/score_state")
@@ -583,7 +594,7 @@ def tag_replacement_batch_job(spark: SparkSession, root: str, out_dir: str, as_o
         "subscription_id", "tag_id", "serial", "segment", "score", "rank",
         F.lit(batch_no).cast("int").alias("batch_no"), date_lit(as_of).alias("batch_date"))
     replace_partitions(picks, out_dir + "/batches", ["batch_date"])
-    batch = (spark.read.parquet(out_dir + "/batches")
+    batch = (spark.read.schema(picks.schema).parquet(out_dir + "/batches")
              .filter(F.col("batch_date") == F.lit(as_date(as_of)))
              .select("subscription_id", "tag_id", "serial", "segment", "score",
                      F.col("rank").cast("int").alias("rank"), F.col("batch_no").cast("int").alias("batch_no"),
@@ -615,12 +626,22 @@ def score_days(t: Tables, days: list, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def run_daily_increment(spark: SparkSession, root: str, log_path: str, days: list, as_of=DEFAULT_AS_OF) -> None:
     """Recompute the given days and replace exactly those day partitions of the log."""
-    replace_partitions(score_days(Tables(spark, root), days, as_of), log_path, ["day"])
+    replace_log_days(score_days(Tables(spark, root), days, as_of), log_path, days)
+
+
+def replace_log_days(log: DataFrame, log_path: str, days: list) -> None:
+    """Replace the partitions of ``days``, also of those that have no rows any more.
+
+    Each day gets one row without a device, so that its partition is always written anew;
+    :func:`read_score_log` leaves these rows out.
+    """
+    marks = log.sparkSession.createDataFrame([(as_date(d),) for d in days], "day date")
+    replace_partitions(log.unionByName(marks, allowMissingColumns=True), log_path, ["day"])
 
 
 def read_score_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path).select(
-        "device_id", F.col("day").cast("date").alias("day"), "raw_score", "score")
+        "device_id", F.col("day").cast("date").alias("day"), "raw_score", "score").filter("device_id IS NOT NULL")
 
 
 def daily_score_increment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: list | None = None) -> DataFrame:
