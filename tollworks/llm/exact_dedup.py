@@ -40,8 +40,8 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     repeated = (keys.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("members"))
                 .filter("members > 1").select("hash", "keep_id"))
-    members = hashed.join(repeated, "hash")
-    stays = members.filter("doc_id = keep_id").select("hash", "folded")
+    members = materialize(hashed.join(repeated, "hash"))  # the repeated texts alone go on from here
+    stays = members.filter("doc_id <=> keep_id").select("hash", "folded")
     collided = (members.join(stays, ["hash", "folded"], "left_anti")
                 .select("doc_id", "hash", F.concat(F.lit("="), "folded").alias("own_text")).distinct())
 
