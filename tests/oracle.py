@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["customers", "subscriptions", "message_passages", "file_details", "passage_links", "ledger",
-          "monthly_metrics", "active_base", "vendor_delivery", "lanes", "score_params", "reported_shares"]
+          "monthly_metrics", "active_base", "vendor_delivery", "lanes", "score_params", "reported_shares",
+          "replacement_history"]
 
 
 def duck(root: str):

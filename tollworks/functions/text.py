@@ -6,7 +6,10 @@ code generation; none ships rows to Python.
 
 from __future__ import annotations
 
+import operator
 import unicodedata
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +29,12 @@ def norm_upper(c) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
+def matches_any(c, patterns: Iterable[str]) -> Column:
+    """Whether a wildcard pattern covers the whole text: ``%`` stands for any run of characters,
+    ``_`` for one, and all else, the backslash included, for itself."""
+    return reduce(operator.or_, [_col(c).like(p.replace("\\", "\\\\")) for p in patterns], F.lit(False))
+
+
 def tax_digits(c) -> Column:
     """The tax id with every non-digit removed (NULL stays NULL)."""
     return F.regexp_replace(_col(c), r"[^0-9]", "")

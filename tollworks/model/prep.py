@@ -23,19 +23,22 @@ CATEGORICAL = ["vehicle_class", "debt_state", "sex", "marital", "state", "plan",
 FEATURES = RAW_NUMERIC + IMPUTED + CATEGORICAL
 AGE_RANGE = (18, 76)
 KEEP_STATES, KEEP_PLANS = 6, 3
-OTHER = "other"
+OTHER, MISSING = "other", "missing"
 DEFAULT_SEED = 42
 SPLIT_CUTS = (0.5, 0.75)
 
 
-def clean_categories_of(df: DataFrame) -> DataFrame:
+def clean_categories_of(df: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Vehicle class lower-cased (NULL or blank: light); sex 1 male, 2 female, else male;
-    marital 1 single, 2 married, else other; a missing debt state means no loan."""
+    marital 1 single, 2 married, else other; a missing debt state means no loan.
+
+    With ``keep_missing`` an unknown vehicle class or sex is a level of its own, 'missing'."""
     vc = norm_lower("vehicle_class")
     return df.select(
         "customer_id",
-        F.when(vc.isNull() | (vc == ""), F.lit("light")).otherwise(vc).alias("vehicle_class"),
-        F.when(F.col("sex_code") == 2, "female").otherwise("male").alias("sex"),
+        F.when(vc != "", vc).otherwise(MISSING if keep_missing else "light").alias("vehicle_class"),
+        F.when(F.col("sex_code") == 2, "female").when(F.col("sex_code") == 1, "male")
+        .otherwise(MISSING if keep_missing else "male").alias("sex"),
         F.when(F.col("marital_code") == 1, "single").when(F.col("marital_code") == 2, "married")
         .otherwise("other").alias("marital"),
         F.coalesce(F.col("debt_state"), F.lit("no_loan")).alias("debt_state"))

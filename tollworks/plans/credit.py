@@ -293,6 +293,20 @@ def latest_balances(ledger: DataFrame) -> DataFrame:
     return latest.select("balance_id", "subscription_id", "entry_id", "occurred_at", balance_after().alias("balance"))
 
 
+def continuity_of(ledger: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Per balance account: entries, and those whose prior balance is not what the entry just
+    before them left behind.  The first entry is no break, nor is one where either balance is NULL."""
+    entries = ledger.select("balance_id", "entry_id", "balance_before", balance_after().alias("after"))
+    followed = nearest_marker(entries, ["balance_id"], "entry_id", F.lit(True), ["after"], direction="previous",
+                              prefix="last_", bucket_width=bucket_width)
+    difference = F.abs(F.col("balance_before") - F.col("last_after"))
+    broken = difference > 0
+    return followed.groupBy("balance_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(broken).alias("breaks"),
+        F.min(F.when(broken, F.col("entry_id"))).alias("first_break"),
+        F.coalesce(F.sum(difference), F.lit(0)).cast("decimal(28,2)").alias("gap"))
+
+
 # ---------------------------------------------------------------------------------------
 # Queries over a folder of input tables
 # ---------------------------------------------------------------------------------------
@@ -361,6 +375,11 @@ def account_balances(spark: SparkSession, root: str) -> DataFrame:
     return latest_balances(Tables(spark, root).ledger)
 
 
+def ledger_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with the number and size of gaps between their posted balances."""
+    return continuity_of(Tables(spark, root).ledger)
+
+
 def refresh_features(spark: SparkSession, root: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refresh the profile and history tables, then overwrite the feature table from them."""
     t = Tables(spark, root)

@@ -7,10 +7,9 @@ search with stratified cross-validation; held-out customers are scored, models a
 and reloaded, every customer is scored for publication, and scores are explained with
 interventional Shapley values.
 
-The registered queries use small searches (``SEARCH_SETTINGS`` settings, ``SEARCH_FOLDS``
-folds) so a run stays short; the library functions default to 50 settings and 10 folds.
-Fitted models are kept per session and input folder, so queries that share a model train
-it once.
+Logistic regression is searched over 50 settings with 10 folds.  Tree models take far longer to
+fit, so their queries default to ``SEARCH_SETTINGS`` settings and ``SEARCH_FOLDS`` folds; pass
+``n`` and ``folds`` for a longer search.  A query fits its models anew on the tables it is given.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollworks.functions import as_date
+from tollworks.functions import as_date, ts_lit
 from tollworks.model import evaluation as ev
 from tollworks.model import explain, prep, train
 from tollworks.operators.sequence import exact_quantiles
@@ -33,9 +32,10 @@ from tollworks.sources.tables import Tables
 
 DEFAULT_AS_OF = credit.DEFAULT_AS_OF
 SEED = 42
+BACKTEST_TRAIN, BACKTEST_TEST = "2023-01-01", "2024-01-01"
 SEARCH_SETTINGS = 3
 SEARCH_FOLDS = 2
-LIBRARY_SETTINGS, LIBRARY_FOLDS = 50, 10
+FULL_SETTINGS, FULL_FOLDS = 50, 10
 PUBLISHED_MODEL = "forest"
 # Explanations score rows x permutations x background x (features + 1) walk steps; the
 # searched decision tree keeps that affordable, any family can be passed instead.
@@ -67,30 +67,32 @@ class ModelContext:
 
     def prepared_train(self, linear: bool) -> DataFrame:
         if linear not in self.prepared:
-            self.prepared[linear] = self.preparation(linear).transform(self.part("train")).select(
-                "customer_id", "label", "features").persist()
+            prepared = self.preparation(linear).transform(self.part("train")).select(
+                "customer_id", "label", "features")
+            self.prepared[linear] = train.arranged(materialize(prepared))
         return self.prepared[linear]
 
 
-_CONTEXTS: dict[tuple, ModelContext] = {}
+def model_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, seed: int = SEED) -> ModelContext:
+    """Features, labels, split and model frame of one input folder, stored for one run of a query."""
+    features = materialize(credit.build_features(Tables(spark, root), as_of))
+    labels = ev.default_labels_of(features)
+    split = prep.stratified_split_of(labels, seed)
+    frame = materialize(prep.model_frame(labels, features, split))
+    states, plans = prep.leading_categories(frame.filter(F.col("split") == "train"))
+    return ModelContext(features, labels, split, frame, states, plans)
 
 
-def model_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, seed: int = SEED) -> ModelContext:
-    """Features, labels, split and model frame of one input folder (kept per session)."""
-    key = (id(spark), root, str(as_of), seed)
-    if key not in _CONTEXTS:
-        features = credit.build_features(Tables(spark, root), as_of).persist()
-        labels = ev.default_labels_of(features).persist()
-        split = prep.stratified_split_of(labels, seed).persist()
-        frame = prep.model_frame(labels, features, split).persist()
-        states, plans = prep.leading_categories(frame.filter(F.col("split") == "train"))
-        _CONTEXTS[key] = ModelContext(features, labels, split, frame, states, plans)
-    return _CONTEXTS[key]
-
-
-def fitted_model(ctx: ModelContext, family: str, n: int = SEARCH_SETTINGS, folds: int = SEARCH_FOLDS,
+def search_size(family: str, n: int | None = None, folds: int | None = None) -> tuple[int, int]:
+    """Settings and folds of a search where the caller names none."""
+    usual = (FULL_SETTINGS, FULL_FOLDS) if family == "logistic" else (SEARCH_SETTINGS, SEARCH_FOLDS)
+    return n or usual[0], folds or usual[1]
+
+
+def fitted_model(ctx: ModelContext, family: str, n: int | None = None, folds: int | None = None,
                  seed: int = SEED, preset: str = train.DEFAULT_PRESET) -> tuple[PipelineModel, train.SearchResult]:
     """Random search then refit on the training part; memoised per context."""
+    n, folds = search_size(family, n, folds)
     key = (family, n, folds, seed, preset)
     if key not in ctx.models:
         linear = family == "logistic"
@@ -135,6 +137,11 @@ def clean_categories(spark: SparkSession, root: str) -> DataFrame:
     return prep.clean_categories_of(_labelled_features(spark, root))
 
 
+def categories_keep_missing(spark: SparkSession, root: str) -> DataFrame:
+    """The same columns with missing values as a level of their own."""
+    return prep.clean_categories_of(_labelled_features(spark, root), keep_missing=True)
+
+
 def collapse_categories(spark: SparkSession, root: str) -> DataFrame:
     """Six leading states and three leading plans kept; the rest become 'other'."""
     return prep.collapse_categories_of(_labelled_features(spark, root))
@@ -202,16 +209,16 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     return _test_scores(spark, root, "logistic")
 
 
-def random_search(spark: SparkSession, root: str, family: str = "logistic", n: int = SEARCH_SETTINGS,
-                  folds: int = SEARCH_FOLDS) -> DataFrame:
+def random_search(spark: SparkSession, root: str, family: str = "logistic", n: int | None = None,
+                  folds: int | None = None) -> DataFrame:
     """Cross-validated AUC of each sampled setting, ranked."""
     ctx = model_context(spark, root)
     _, result = fitted_model(ctx, family, n, folds)
     return train.search_frame(spark, result)
 
 
-def run_training(spark: SparkSession, root: str, out_dir: str, n: int = SEARCH_SETTINGS,
-                 folds: int = SEARCH_FOLDS) -> DataFrame:
+def run_training(spark: SparkSession, root: str, out_dir: str, n: int | None = None,
+                 folds: int | None = None) -> DataFrame:
     """Tune the four families, save models, search results, test set and leaderboard."""
     ctx = model_context(spark, root)
     ctx.prepared_train(False), ctx.prepared_train(True)
@@ -238,6 +245,50 @@ def default_model_training(spark: SparkSession, root: str) -> DataFrame:
     return run_training(spark, root, fresh_output_dir(spark, "default_model_training"))
 
 
+def back_test(spark: SparkSession, root: str, out_dir: str, train_cut=BACKTEST_TRAIN, test_cut=BACKTEST_TEST,
+              seed: int = SEED, family: str = "logistic") -> DataFrame:
+    """Learn from the year after ``train_cut`` and score the customers of the year after ``test_cut``.
+
+    Features come from the ledger before a cut and labels from the year after it, so no score
+    depends on what was posted from ``test_cut`` on.  The fitted model goes to ``out_dir/model``,
+    the ROC AUC over the test customers to ``out_dir/auc``.  Where all training labels are equal,
+    that label is the score (0 without training customers) and no model is saved.
+    """
+    t = Tables(spark, root)
+
+    def customers_at(cut) -> DataFrame:
+        start = as_date(cut)
+        end = start.replace(year=start.year + 1)
+        before = t.ledger.filter(F.col("occurred_at") < ts_lit(start))
+        year = t.ledger.filter((F.col("occurred_at") >= ts_lit(start)) & (F.col("occurred_at") < ts_lit(end)))
+        features = prep.raw_frame(materialize(credit.build_features(t.with_tables(ledger=before), start)))
+        payback = credit.payback_of(year, t.subscriptions, since=start).select("customer_id", "mean_payback_days")
+        label = (F.col("mean_payback_days") > credit.LATE_PAYBACK_DAYS).cast("double")
+        return materialize(features.join(payback.withColumn("label", label), "customer_id"))
+
+    learned, later = customers_at(train_cut), customers_at(test_cut)
+    labels = [r[0] for r in learned.select("label").distinct().collect()]
+    if len(labels) < 2:
+        scored = later.withColumn("score", F.lit(float(labels[0] if labels else 0.0)))
+    else:
+        linear = family == "logistic"
+        preparation = prep.fit_preparation(learned, *prep.leading_categories(learned), linear)
+        data = train.arranged(materialize(preparation.transform(learned).select("customer_id", "label", "features")))
+        found = train.random_search(data, family, *search_size(family), seed)
+        model = train.refit(data, preparation, family, found.best, seed)
+        model.write().overwrite().save(out_dir + "/model")
+        scored = train.score(model, later)
+    write_table(scored.select("customer_id", "label", "mean_payback_days", "score"), out_dir + "/scores")
+    stored = spark.read.parquet(out_dir + "/scores")
+    write_table(ev.auc(stored), out_dir + "/auc")
+    return stored
+
+
+def model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of a model for customers of a later year than it learned from."""
+    return back_test(spark, root, fresh_output_dir(spark, "model_backtest"))
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Scores before and after saving and reloading each model (must be equal)."""
     ctx = model_context(spark, root)
@@ -249,7 +300,10 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     for family in train.FAMILIES:
         model, result = fitted_model(ctx, family)
         model.write().overwrite().save(f"{out}/models/{family}")
-        write_table(train.search_frame(spark, result), f"{out}/search/{family}")
+        search = train.search_frame(spark, result)
+        write_table(search, f"{out}/search/{family}")
+        if set(spark.read.parquet(f"{out}/search/{family}").collect()) != set(search.collect()):
+            raise RuntimeError(f"the stored search results of {family} differ from those saved")
         again = PipelineModel.load(f"{out}/models/{family}")
         before = train.score(model, test).select("customer_id", F.col("score").alias("score_before"))
         after = train.score(again, reloaded_test).select("customer_id", F.col("score").alias("score_after"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollworks.functions import (
-    blank_to_null, month_start, norm_lower, norm_upper, strip_accents, tax_digits, tax_is_person, tax_key, ts_lit,
+    blank_to_null, matches_any, month_start, norm_lower, norm_upper, strip_accents, tax_digits, tax_is_person, tax_key, ts_lit,
 )
 from tollworks.operators.sequence import global_sequence
 from tollworks.session import fresh_output_dir
@@ -33,6 +33,9 @@ VALID_TAX_STATUS = ("regular", "suspended", "cancelled", "pending", "unknown")
 FEE_PLANS = ("monthly basic", "annual plus", "fleet flex")
 # Waiver wording that marks a zero-percent waiver as a fee exemption.
 EXEMPTION_WORDS = ("isen", "mensalidade")
+# Wildcard patterns of waiver wording and plan names for lists of waived subscriptions.
+WAIVER_WORDING = ("%isencao%", "%isenção%", "%isen%", "%insen%", "%vitalicio%", "%vitalíci%")
+WAIVER_PLANS = ("%monthly%", "flex", "digital")
 COBRAND = "cobrand"
 DEFAULT_CAP = 50_000
 DEFAULT_CUT = 700_000
@@ -253,6 +256,13 @@ def vehicle_worklist(spark: SparkSession, root: str, cut: int = DEFAULT_CUT) ->
         "plate", "tax_key", "vehicle_class", "seq", F.col("delivery").cast("int").alias("delivery"))
 
 
+def waiver_wording_match(spark: SparkSession, root: str, wording=WAIVER_WORDING, plans=WAIVER_PLANS) -> DataFrame:
+    """Subscriptions whose waiver wording and plan name each match one of the patterns, in any case."""
+    return (Tables(spark, root).subscriptions
+            .filter(matches_any(F.lower("waiver_text"), wording) & matches_any(F.lower("plan"), plans))
+            .select("subscription_id", "plan", "waiver_text"))
+
+
 def run_enrichment(spark: SparkSession, root: str, out_dir: str, as_of=DEFAULT_AS_OF, cap: int = DEFAULT_CAP,
                    cut: int = DEFAULT_CUT) -> DataFrame:
     """Monthly run: upsert the master, then write and export every delivery list.

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollworks.functions import (
-    day_boundaries, month_boundaries, month_start, norm_lower, tax_digits, tax_is_person, tax_key,
-    text_between_first_and_last,
+    date_lit, day_boundaries, month_boundaries, month_start, norm_lower, tax_digits, tax_is_person, tax_key,
+    text_between_first_and_last, ts_lit,
 )
 from tollworks.operators.joins import bounded_broadcast
 from tollworks.operators.sequence import exact_quantiles, quantile_columns
@@ -37,6 +37,7 @@ PARTNER = "partner"
 PARTNER_EXCLUDED_SUB_SEGMENTS = ("insurer",)
 PARTNER_EXCLUDED_PLANS = ("digital",)
 LIFETIME_SINCE = dt.date(2014, 1, 1)
+DEFAULT_AS_OF = "2025-01-01"
 ABSENT = "none"
 PATH_SEPARATOR = " > "
 DISPUTE_STATES = ("under_review", "approved", "refused")
@@ -133,6 +134,31 @@ def lifetimes_of(subs: DataFrame, since=LIFETIME_SINCE) -> DataFrame:
         month_boundaries(F.col("_start"), F.col("cancelled_at")).cast("int").alias("months"))
 
 
+def retention_of(subs: DataFrame, since=LIFETIME_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each monthly cohort of chains that is still subscribed after 0, 1, ... months.
+
+    A chain lives while any of its subscriptions does, so a migration ends nothing.  Chains
+    are counted per cohort and months lived first; only those counts, at most one per pair of
+    months, are spread over the months they cover.
+    """
+    cut = ts_lit(as_of)
+    started = subs.filter(F.col("started_at") < cut)
+    living = F.col("cancelled_at").isNull() | (F.col("cancelled_at") >= cut)
+    chains = started.groupBy(F.col("first_subscription_id").alias("subscription_id")).agg(
+        F.max(living).alias("_living"), F.max("cancelled_at").alias("_end"))
+    roots = started.filter(F.col("origin_subscription_id").isNull() & (F.col("started_at") >= ts_lit(since)))
+    lived = F.greatest(month_boundaries("started_at", F.greatest("cancelled_at", "_end")), F.lit(0))
+    counts = (roots.join(chains, "subscription_id", "left")
+              .select(month_start("started_at").alias("entry_month"),
+                      F.when(~(living | F.coalesce("_living", F.lit(False))), lived).alias("lived"))
+              .groupBy("entry_month", "lived").agg(F.count(F.lit(1)).alias("n")))
+    months = F.sequence(F.lit(0), month_boundaries("entry_month", date_lit(as_of)))
+    remaining = F.when(F.col("lived").isNull() | (F.col("lived") >= F.col("months_since")), F.col("n")).otherwise(0)
+    return (counts.withColumn("months_since", F.explode(months)).groupBy("entry_month", "months_since")
+            .agg(F.sum("n").alias("chains"), F.sum(remaining).alias("remaining"))
+            .withColumn("retention", F.col("remaining") / F.col("chains")))
+
+
 def cohorts_of(lifetimes: DataFrame) -> DataFrame:
     return lifetimes.groupBy("sub_segment", "entry_month", "exit_month", "months").agg(
         F.count(F.lit(1)).cast("long").alias("subscriptions"))
@@ -296,6 +322,11 @@ def subscription_lifetime(spark: SparkSession, root: str) -> DataFrame:
     return lifetimes_of(Tables(spark, root).subscriptions)
 
 
+def subscription_retention(spark: SparkSession, root: str, since=LIFETIME_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention of every monthly cohort, active customers included."""
+    return retention_of(Tables(spark, root).subscriptions, since, as_of)
+
+
 def lifetime_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Lifetimes counted by sub-segment, entry and exit cohort and months lived."""
     return cohorts_of(lifetimes_of(Tables(spark, root).subscriptions))

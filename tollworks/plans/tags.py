@@ -409,7 +409,7 @@ def scorable(flagged: DataFrame) -> DataFrame:
 
 def monthly_read_quality(passages: DataFrame, details: DataFrame, lanes: DataFrame) -> DataFrame:
     """Failure rate per (operator, feed, passage month) over the whole tables."""
-    msg = (classify_message_reads(passages.dropDuplicates(["item_id"]), days=None)
+    msg = (classify_message_reads(passages, days=None).dropDuplicates(["item_id"])
            .join(operator_codes(lanes), on="operator_code", how="left")
            .select("operator_id", F.lit("message").alias("feed"), "day", "outcome"))
     fil = classify_file_reads(details, days=None).select("operator_id", F.lit("file").alias("feed"), "day",
@@ -439,7 +439,7 @@ def _log(t: Tables, as_of, reads: DataFrame | None = None) -> DataFrame:
 def message_feed_reads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First-sent message passages of the 30-day window, classified; one row per item."""
     t = Tables(spark, root)
-    return classify_message_reads(t.message_passages.dropDuplicates(["item_id"]), as_of)
+    return classify_message_reads(t.message_passages, as_of).dropDuplicates(["item_id"])
 
 
 def file_feed_reads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

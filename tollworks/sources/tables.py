@@ -64,6 +64,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "reported_shares": _schema(
         ("operator", S), ("month", D), ("provider_a", F), ("provider_b", F), ("provider_c", F),
         ("provider_d", F), ("provider_e", F)),
+    "replacement_history": _schema(
+        ("subscription_id", L), ("old_device_id", S), ("new_device_id", S), ("replaced_on", D)),
 }
 
 
@@ -91,5 +93,11 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 
+    def with_tables(self, **tables: DataFrame) -> Tables:
+        """The same folder with some tables replaced, such as a ledger cut at a date."""
+        other = Tables(self.spark, self.root)
+        other.__dict__.update(tables)
+        return other
+
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
