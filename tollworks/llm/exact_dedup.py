@@ -47,11 +47,13 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     told_apart = (keys.join(collided, ["doc_id", "hash"], "left")
                   .withColumn("own_text", F.coalesce("own_text", F.lit(""))))
-    groups = told_apart.groupBy("hash", "own_text").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return told_apart.join(groups, ["hash", "own_text"]).select(
-        "doc_id", "keep_id", "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256")
+    # Stored, so that the join below has a shuffle of its own, in which a large group can be split.
+    groups = materialize(told_apart.groupBy("hash", "own_text").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"))
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return told_apart.join(groups, ["hash", "own_text"], "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        F.coalesce(F.col("doc_id") == keep_id, F.lit(False)).alias("kept"), "text_sha256")
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
