@@ -7,9 +7,9 @@ search with stratified cross-validation; held-out customers are scored, models a
 and reloaded, every customer is scored for publication, and scores are explained with
 interventional Shapley values.
 
-Logistic regression is searched over 50 settings with 10 folds.  Tree models take far longer to
-fit, so their queries default to ``SEARCH_SETTINGS`` settings and ``SEARCH_FOLDS`` folds; pass
-``n`` and ``folds`` for a longer search.  A query fits its models anew on the tables it is given.
+The queries default to a short search of ``SEARCH_SETTINGS`` settings with ``SEARCH_FOLDS``
+folds; pass ``n`` and ``folds`` (50 and 10, say) for a thorough one.  A query fits its models anew
+on the tables it is given.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ SEED = 42
 BACKTEST_TRAIN, BACKTEST_TEST = "2023-01-01", "2024-01-01"
 SEARCH_SETTINGS = 3
 SEARCH_FOLDS = 2
-FULL_SETTINGS, FULL_FOLDS = 50, 10
 PUBLISHED_MODEL = "forest"
 # Explanations score rows x permutations x background x (features + 1) walk steps; the
 # searched decision tree keeps that affordable, any family can be passed instead.
@@ -83,16 +82,9 @@ def model_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, seed: int
     return ModelContext(features, labels, split, frame, states, plans)
 
 
-def search_size(family: str, n: int | None = None, folds: int | None = None) -> tuple[int, int]:
-    """Settings and folds of a search where the caller names none."""
-    usual = (FULL_SETTINGS, FULL_FOLDS) if family == "logistic" else (SEARCH_SETTINGS, SEARCH_FOLDS)
-    return n or usual[0], folds or usual[1]
-
-
-def fitted_model(ctx: ModelContext, family: str, n: int | None = None, folds: int | None = None,
+def fitted_model(ctx: ModelContext, family: str, n: int = SEARCH_SETTINGS, folds: int = SEARCH_FOLDS,
                  seed: int = SEED, preset: str = train.DEFAULT_PRESET) -> tuple[PipelineModel, train.SearchResult]:
     """Random search then refit on the training part; memoised per context."""
-    n, folds = search_size(family, n, folds)
     key = (family, n, folds, seed, preset)
     if key not in ctx.models:
         linear = family == "logistic"
@@ -209,16 +201,16 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     return _test_scores(spark, root, "logistic")
 
 
-def random_search(spark: SparkSession, root: str, family: str = "logistic", n: int | None = None,
-                  folds: int | None = None) -> DataFrame:
+def random_search(spark: SparkSession, root: str, family: str = "logistic", n: int = SEARCH_SETTINGS,
+                  folds: int = SEARCH_FOLDS) -> DataFrame:
     """Cross-validated AUC of each sampled setting, ranked."""
     ctx = model_context(spark, root)
     _, result = fitted_model(ctx, family, n, folds)
     return train.search_frame(spark, result)
 
 
-def run_training(spark: SparkSession, root: str, out_dir: str, n: int | None = None,
-                 folds: int | None = None) -> DataFrame:
+def run_training(spark: SparkSession, root: str, out_dir: str, n: int = SEARCH_SETTINGS,
+                 folds: int = SEARCH_FOLDS) -> DataFrame:
     """Tune the four families, save models, search results, test set and leaderboard."""
     ctx = model_context(spark, root)
     ctx.prepared_train(False), ctx.prepared_train(True)
@@ -274,7 +266,7 @@ def back_test(spark: SparkSession, root: str, out_dir: str, train_cut=BACKTEST_T
         linear = family == "logistic"
         preparation = prep.fit_preparation(learned, *prep.leading_categories(learned), linear)
         data = train.arranged(materialize(preparation.transform(learned).select("customer_id", "label", "features")))
-        found = train.random_search(data, family, *search_size(family), seed)
+        found = train.random_search(data, family, SEARCH_SETTINGS, SEARCH_FOLDS, seed)
         model = train.refit(data, preparation, family, found.best, seed)
         model.write().overwrite().save(out_dir + "/model")
         scored = train.score(model, later)
