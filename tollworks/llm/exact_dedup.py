@@ -38,8 +38,10 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     hashed = texts.withColumn("hash", group_hash(F.col("folded")))
     keys = materialize(hashed.select("doc_id", "hash", F.sha2("folded", 256).alias("text_sha256")))
 
-    repeated = (keys.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("members"))
-                .filter("members > 1").select("hash", "keep_id"))
+    # Groups are stored before they are joined: each join then has a shuffle of its own, in which
+    # Spark can split a large group.
+    repeated = materialize(keys.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("members"))
+                           .filter("members > 1").select("hash", "keep_id"))
     members = materialize(hashed.join(repeated, "hash"))  # the repeated texts alone go on from here
     stays = members.filter("doc_id <=> keep_id").select("hash", "folded")
     collided = (members.join(stays, ["hash", "folded"], "left_anti")
@@ -47,7 +49,6 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     told_apart = (keys.join(collided, ["doc_id", "hash"], "left")
                   .withColumn("own_text", F.coalesce("own_text", F.lit(""))))
-    # Stored, so that the join below has a shuffle of its own, in which a large group can be split.
     groups = materialize(told_apart.groupBy("hash", "own_text").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"))
     keep_id = F.coalesce("keep_id", "doc_id")
