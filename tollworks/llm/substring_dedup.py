@@ -194,6 +194,17 @@ def repeated_ranges(shard: pa.Table, length: int) -> pa.Table:
     return pa.table({name: np.concatenate(c) for name, c in zip(("doc_id", "start", "stop"), zip(*found))})
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """doc_id and the compressed bytes of its text, which are fewer to shuffle."""
+    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array([zstandard.compress(t.encode()) for t in texts], pa.binary())],
+                names=["doc_id", "content"])
+
+    return docs.mapInArrow(shrink, "doc_id long, content binary")
+
+
 def without_repeats(content: bytes, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
     """The bytes outside all ranges, and the number of separate runs that the ranges cover."""
     kept, at, runs = [], -1, 0
@@ -227,15 +238,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 10_000_
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                ids, texts, starts, stops = (c.to_pylist() for c in batch.slice(first, 1000).columns)
-                contents = [t.encode() for t in texts]
+                ids, contents, starts, stops = (c.to_pylist() for c in batch.slice(first, 1000).columns)
+                contents = [zstandard.decompress(c) for c in contents]
                 left = [without_repeats(c, a or [], b or []) for c, a, b in zip(contents, starts, stops)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array([len(c) for c in contents], pa.int64()),
                      pa.array([runs for _, runs in left], pa.int64()), pa.array([kept for kept, _ in left], pa.binary())],
                     names=["doc_id", "n_bytes", "n_spans", "kept"])
 
-    return (docs.join(by_text, "doc_id", "left").select("doc_id", "text", "starts", "stops")
+    return (compressed(docs).join(by_text, "doc_id", "left").select("doc_id", "content", "starts", "stops")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_spans long, kept binary"))
 
 
