@@ -43,3 +43,14 @@ def test_a_day_that_becomes_empty_is_replaced(spark, tmp_path):
 
 def test_a_window_without_passages_gives_a_batch(spark, sf0001):
     assert tags.tag_replacement_batch(spark, sf0001, as_of=dt.date(2030, 1, 1)).count() >= 0
+
+
+def test_missing_categories_can_stay_a_level(spark):
+    rows = [(1, None, None, None, None), (2, " ", 2, 1, "owing"), (3, "Heavy", 1, 2, "paid")]
+    customers = spark.createDataFrame(
+        rows, "customer_id long, vehicle_class string, sex_code int, marital_code int, debt_state string")
+    kept = {r.customer_id: tuple(r)[1:] for r in prep.clean_categories_of(customers, keep_missing=True).collect()}
+    assert kept == {1: ("missing", "missing", "other", "no_loan"), 2: ("missing", "female", "single", "owing"),
+                    3: ("heavy", "male", "married", "paid")}
+    filled = {r.customer_id: (r.vehicle_class, r.sex) for r in prep.clean_categories_of(customers).collect()}
+    assert filled == {1: ("light", "male"), 2: ("light", "female"), 3: ("heavy", "male")}
