@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from tollworks.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 16, 4
+BLOCK_TEXTS = 250
 WORD_SLOTS = 1 << 18
 MARKS = ".,;:!?*#$%&|()[]\"'-"
 
@@ -150,32 +153,76 @@ def band_keys(docs: DataFrame, rarity) -> DataFrame:
     return docs.mapInArrow(sample, "doc_id long, copy_key binary, bands array<long>")
 
 
-def similar(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sorted shingle lists with weights."""
-    both, i, j = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
-    common = np.minimum(left[1][i], right[1][j]).sum()
-    return common / (left[1].sum() + right[1].sum() - common) if len(both) else 0.0
+def similarities(shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text in turn, its weighted Jaccard similarity to every later one."""
+    distinct, at = np.unique(shingles, return_inverse=True)
+    own, total = np.zeros(len(distinct)), np.add.reduceat(weights, bounds[:-1])
+    for i, (start, end) in enumerate(zip(bounds[:-2], bounds[1:-1])):
+        own[at[start:end]] = weights[start:end]
+        common = np.add.reduceat(np.minimum(weights[end:], own[at[end:]]), bounds[i + 1:-1] - end)
+        own[at[start:end]] = 0
+        yield common / (total[i] + total[i + 1:] - common)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough, with their similarity."""
+def band_cells(texts: DataFrame) -> DataFrame:
+    """The texts (text_id, bands) of every band with several, dealt into cells in which all its pairs meet.
+
+    A band is cut into blocks of about ``BLOCK_TEXTS``, and each two blocks make a cell, as does
+    each block alone.  So a large band is compared in many tasks, and each of its pairs in one cell.
+    """
+    banded = materialize(texts.select("text_id", F.posexplode("bands").alias("place", "band")))
+    sizes = banded.groupBy("place", "band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    return (banded.join(sizes, ["place", "band"])
+            .withColumn("block", F.pmod(F.xxhash64("text_id"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .select("text_id", "place", "band", "block", F.least("block", "other").alias("row"),
+                    F.greatest("block", "other").alias("column")))
+
+
+def compared(texts: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Compare all texts that share a band, each pair once.
+
+    Returns text_id, class_id (the smallest id it is linked to within a cell, directly or not)
+    and n_links (similar texts found in that cell), for texts with a link.
+    """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                a, b, left, right = (c.to_pylist() for c in batch.slice(start, 200).columns)
-                shingles, weights, bounds = shingler().shingles(
-                    [shingler().words(t) for t in (*left, *right)], rarity.value)
-                parts = [(shingles[s:e], weights[s:e]) for s, e in zip(bounds, bounds[1:])]
-                scores = np.array([similar(x, y) for x, y in zip(parts, parts[len(a):])])
-                keep = np.flatnonzero(scores >= threshold)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([a[i] for i in keep], pa.int64()), pa.array([b[i] for i in keep], pa.int64()),
-                     pa.array(scores[keep])], names=["a", "b", "similarity"])
-
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long, similarity double"))
+        rows = (row for batch in batches for start in range(0, batch.num_rows, 200)
+                for row in zip(*(c.to_pylist() for c in batch.slice(start, 200).columns)))
+        for (place, _, first, last), cell in groupby(rows, key=itemgetter(0, 1, 2, 3)):
+            once = {row[5]: row for row in cell}  # a document may be given in several rows
+            *_, block, ids, bands, content = zip(*once.values())
+            block, ids, bands = np.array(block), np.array(ids), np.array(bands)
+            todo = np.triu(np.ones((len(ids), len(ids)), bool), 1)
+            if first != last:
+                todo &= block[:, None] != block
+            for earlier in bands.T[:place]:  # an earlier band that two texts share has compared them
+                todo &= earlier[:, None] != earlier
+            used = np.flatnonzero(todo.any(axis=0) | todo.any(axis=1))
+            if not len(used):
+                continue
+            ids, todo, content = ids[used], todo[np.ix_(used, used)], [content[i] for i in used]
+            shingles = shingler().shingles([shingler().words(t) for t in content], rarity.value)
+            classes, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+            for i, scores in enumerate(similarities(*shingles)):
+                others = i + 1 + np.flatnonzero((scores >= threshold) & todo[i, i + 1:])
+                if len(others):
+                    links[i] += len(others)
+                    links[others] += 1
+                    joined = np.unique(classes[[i, *others]])
+                    classes[np.isin(classes, joined)] = joined[0]
+            found = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[found]), pa.array(ids[classes[found]]), pa.array(links[found])],
+                names=["text_id", "class_id", "n_links"])
+
+    cell = ["place", "band", "row", "column"]
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small in bytes, but much to compute
+    content = docs.select(F.col("doc_id").alias("text_id"), "text")
+    return (band_cells(texts).join(texts, "text_id").join(content, "text_id")
+            .select(*cell, "block", "text_id", "bands", "text")
+            .repartition(tasks, *cell).sortWithinPartitions(*cell, "text_id")
+            .mapInArrow(compare, "text_id long, class_id long, n_links long"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -201,26 +248,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_column: s
     """One row per document: the class of texts that are alike, directly or through others.
 
     Returns doc_id, class_id (the smallest id of the class), kept (true for that document) and
-    n_links (verified links of its text).  Case and the marks around words do not count; texts
+    n_links (the other texts found to be similar to its own).  Case and the marks around words do not count; texts
     with the same words are copies, all texts without words included, and are never
-    compared in pairs.  Within a band, every text is compared with the two that have the
-    smallest and the largest id, so a band of any size gives two candidates per text.
-    Other columns are ignored, repeated rows share a class, and an empty table gives no rows.
+    compared in pairs.  All different texts of a band are compared with each other, so the
+    work on a band grows with the square of their number, spread over tasks.  Other columns are ignored, repeated rows share a class, and an empty table gives no rows.
     """
     docs = id_and_text(docs, id_column, text_column)
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
     sampled = materialize(band_keys(docs, rarity))
     texts = sampled.groupBy("copy_key").agg(F.min("doc_id").alias("text_id"), F.min("bands").alias("bands"))
-    banded = materialize(texts.select("text_id", F.explode("bands").alias("band")))
-    ends = (banded.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-            .filter("low < high"))
-    pairs = (banded.join(ends, "band").select("text_id", F.explode(F.array("low", "high")).alias("end"))
-             .filter("text_id != end")
-             .select(F.least("text_id", "end").alias("a"), F.greatest("text_id", "end").alias("b")).distinct())
-    links = materialize(verified(materialize(pairs), docs, rarity, threshold))
-
-    counts = (links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id")
-              .agg(F.count(F.lit(1)).alias("n_links")))
+    found = materialize(compared(texts, docs, rarity, threshold))
+
+    counts = found.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+    links = found.filter("text_id != class_id").select(F.col("text_id").alias("a"), F.col("class_id").alias("b"))
     classes = connected(links).withColumnRenamed("id", "text_id").join(counts, "text_id")
     text_class = (sampled.groupBy("copy_key").agg(F.min("doc_id").alias("text_id")).join(classes, "text_id", "left")
                   .select("copy_key", F.coalesce("class_id", "text_id").alias("class_id"),
