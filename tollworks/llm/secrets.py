@@ -33,7 +33,8 @@ KNOWN_FORMS = {
 RANDOM = "random"
 KINDS = (*KNOWN_FORMS, RANDOM)
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Shorter strings are not judged by tokens: too many rare words need as many as a random string.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Hexadecimal digests of the usual lengths (MD5 to SHA-512), UUIDs, and plain numbers.
 DIGEST_OR_IDENTIFIER = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -55,9 +56,9 @@ def known_spans(text: str) -> list[Span]:
 
 
 def random_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[Span]:
-    """Long unbroken strings with a digit that need a token for every few characters."""
+    """Long unbroken strings that need a token for every few characters."""
     return [(*m.span(), RANDOM) for m in CANDIDATE.finditer(text)
-            if not DIGEST_OR_IDENTIFIER.fullmatch(m[0]) and any(c.isdigit() for c in m[0])
+            if not DIGEST_OR_IDENTIFIER.fullmatch(m[0])
             and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0]))]
 
 
