@@ -56,11 +56,12 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Words are looked up in lower case, as the vocabulary has them, and without the marks that end
-        them, which are tokens of their own after a letter."""
+        them, which are tokens of their own after a letter.  A letter that gains a combining mark in
+        lower case, as the dotted capital I does, would draw the marks after it into its token."""
         parts = {}
         for word in words:
             stem = word.rstrip(MARKS)
-            marks = word[len(stem):] if stem.isalpha() else ""
+            marks = word[len(stem):] if stem.lower().isalpha() else ""
             stem = word[:len(word) - len(marks)]
             parts[word] = (stem.lower() if stem.isascii() else stem, marks)
         new = [w for w in set(chain.from_iterable(parts.values())) if w not in self.known]
