@@ -124,11 +124,11 @@ def test_breeding_needs_fewer_sequences_than_best_fit():
         b = draw.randrange(250, (1000 - a) // 2 + 1)
         lengths += [a, b, 1000 - a - b]
     island = bin_packing.Island(lengths, 1000, "1")
-    island.settle([], 10, 0.3)
-    first = len(island.population[0])
+    island.settle([], 10)
+    first = len(island.population[0][1])
     island.evolve(1500)
-    assert sorted(p for held in island.best for p in held) == list(range(len(lengths)))
-    assert all(island.fill(held) <= 1000 for held in island.best)
+    assert sorted(p for _, held in island.best for p in held) == list(range(len(lengths)))
+    assert all(room == 1000 - sum(lengths[p] for p in held) >= 0 for room, held in island.best)
     assert 40 <= len(island.best) < first
 
 

@@ -17,6 +17,8 @@ import os
 import random
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,102 +37,100 @@ PLACE_SCHEMA = "number long, sequence_id long, offset long"
 SHARD_PIECES = 16_384
 BIN_BITS = 20  # a shard has fewer sequences than 2^20
 
-Packing = list[list[int]]  # sequences, each a list of pieces
+Sequence = tuple[int, tuple[int, ...]]  # free room and pieces; never changed, so that packings can share it
+Packing = list[Sequence]
 
 
 def best_fit(packing: Packing, pieces: Iterable[int], lengths: list[int], capacity: int) -> Packing:
     """Add each piece to the fullest sequence that has room for it, or to a new one."""
-    by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    rooms = 0  # bit r is set while a sequence has room for exactly r tokens
-    for i, held in enumerate(packing):
-        room = capacity - sum(map(lengths.__getitem__, held))
-        by_room[room].append(i)
-        rooms |= 1 << room
+    by_room: list[list[tuple[int, ...]]] = [[] for _ in range(capacity + 1)]
+    for room, held in packing:
+        by_room[room].append(held)
+    rooms = sum(1 << room for room, found in enumerate(by_room) if found)  # bit r: some sequence has room r
     for piece in pieces:
         length = lengths[piece]
         enough = rooms >> length
         if enough:
             room = length + (enough & -enough).bit_length() - 1
-            target = by_room[room].pop()
+            held = by_room[room].pop()
             if not by_room[room]:
                 rooms ^= 1 << room
-            packing[target].append(piece)
         else:
-            room, target = capacity, len(packing)
-            packing.append([piece])
-        by_room[room - length].append(target)
+            room, held = capacity, ()
+        by_room[room - length].append((*held, piece))
         rooms |= 1 << (room - length)
-    return packing
+    return [(room, held) for room, found in enumerate(by_room) for held in found]  # fullest first
+
+
+def cost(packing: Packing) -> tuple[int, int]:
+    """Fewer sequences are better, then uneven ones: their room is in one place."""
+    return len(packing), -sum(room * room for room, _ in packing)
 
 
 class Island:
-    """A population of packings of the same pieces."""
+    """A population of packings of the same pieces, each with its cost."""
 
     def __init__(self, lengths: list[int], capacity: int, seed: str):
         self.lengths, self.capacity = lengths, capacity
         self.random = random.Random(seed)
         self.least = -(-sum(lengths) // capacity)
-        self.population: list[Packing] = []
-
-    def fill(self, held: list[int]) -> int:
-        return sum(map(self.lengths.__getitem__, held))
-
-    def cost(self, packing: Packing) -> tuple[int, int]:
-        """Fewer sequences are better, then uneven ones: their room is in one place."""
-        return len(packing), -sum(self.fill(held) ** 2 for held in packing)
+        self.population: list[tuple[tuple[int, int], Packing]] = []
 
     def longest_first(self, pieces: Iterable[int], jitter: float = 0.0) -> list[int]:
-        return sorted(pieces, key=lambda p: (-self.lengths[p] * (1 + jitter * self.random.random()), p))
-
-    def settle(self, immigrants: list[Packing], size: int, jitter: float) -> None:
-        """Immigrants and new packings, the first of them by decreasing length."""
-        self.population = immigrants
+        if jitter:
+            return sorted(pieces, key=lambda p: -self.lengths[p] * (1 + jitter * self.random.random()))
+        return sorted(pieces, key=self.lengths.__getitem__, reverse=True)
+
+    def settle(self, immigrants: list[list[int]], size: int, jitter: float = 0.3) -> None:
+        """Immigrants (the sequence of each piece) and new packings; without immigrants the first
+        is by decreasing length."""
+        for bins in immigrants:
+            held: dict[int, list[int]] = {}
+            for piece, number in enumerate(bins):
+                held.setdefault(number, []).append(piece)
+            packing = sorted((self.capacity - sum(map(self.lengths.__getitem__, h)), tuple(h)) for h in held.values())
+            self.population.append((cost(packing), packing))
         while len(self.population) < size and not self.done:
             order = self.longest_first(range(len(self.lengths)), jitter if self.population else 0.0)
-            self.population.append(best_fit([], order, self.lengths, self.capacity))
+            packing = best_fit([], order, self.lengths, self.capacity)
+            self.population.append((cost(packing), packing))
 
     @property
     def best(self) -> Packing:
-        return min(self.population, key=self.cost)
+        return min(self.population, key=itemgetter(0))[1]
 
     @property
     def done(self) -> bool:
-        return any(len(p) <= self.least for p in self.population)
+        return any(count <= self.least for (count, _), _ in self.population)
 
     def cross(self, receiver: Packing, giver: Packing) -> Packing:
         """``receiver`` with some of the fuller half of the giver's sequences."""
-        fuller = sorted(giver, key=self.fill, reverse=True)[:max(1, len(giver) // 2)]
-        given = [held for held in fuller if self.random.random() < 0.5] or fuller[:1]
-        taken = set().union(*given)
-        child, free = [list(held) for held in given], []
-        for held in receiver:
-            if taken.isdisjoint(held):
-                child.append(list(held))
+        fuller = giver[:max(1, len(giver) // 2)]
+        child = [sequence for sequence in fuller if self.random.random() < 0.5] or fuller[:1]
+        taken = set(chain.from_iterable(held for _, held in child))
+        free: list[int] = []
+        for sequence in receiver:
+            if taken.isdisjoint(sequence[1]):
+                child.append(sequence)
             else:
-                free += [p for p in held if p not in taken]
+                free += [p for p in sequence[1] if p not in taken]
         return best_fit(child, self.longest_first(free), self.lengths, self.capacity)
 
     def evolve(self, generations: int) -> None:
         for _ in range(generations):
             if self.done or len(self.population) < 2:
                 return
-            child = self.cross(*self.random.sample(self.population, 2))
-            worst = max(range(len(self.population)), key=lambda i: self.cost(self.population[i]))
-            if self.cost(child) < self.cost(self.population[worst]):
-                self.population[worst] = child
-
-
-def as_packing(bins: Iterable[int]) -> Packing:
-    packing: dict[int, list[int]] = {}
-    for piece, number in enumerate(bins):
-        packing.setdefault(int(number), []).append(piece)
-    return list(packing.values())
+            (_, receiver), (_, giver) = self.random.sample(self.population, 2)
+            child = self.cross(receiver, giver)
+            worst = max(range(len(self.population)), key=lambda i: self.population[i][0])
+            if cost(child) < self.population[worst][0]:
+                self.population[worst] = cost(child), child
 
 
 def as_bins(packing: Packing, pieces: int) -> np.ndarray:
     bins = np.empty(pieces, np.int32)
-    for number, held in enumerate(packing):
-        bins[held] = number
+    for number, (_, held) in enumerate(packing):
+        bins[list(held)] = number
     return bins
 
 
@@ -170,8 +170,7 @@ def bred_packings(pieces: DataFrame, capacity: int, islands: int, epochs: int, p
         def breed(packings: pd.DataFrame) -> pd.DataFrame:
             first = packings.iloc[0]
             island = Island(first["lengths"].tolist(), capacity, f"{first['shard']}:{first['island']}:{epoch}")
-            # Every island but the first starts from packings of its own making.
-            island.settle([as_packing(b) for b in packings["bins"] if b is not None], population, 0.3)
+            island.settle([b.tolist() for b in packings["bins"] if b is not None], population)
             island.evolve(generations)
             best = island.best
             return pd.DataFrame({
