@@ -7,8 +7,9 @@ search with stratified cross-validation; held-out customers are scored, models a
 and reloaded, every customer is scored for publication, and scores are explained with
 interventional Shapley values.
 
-The queries default to a short search of ``SEARCH_SETTINGS`` settings with ``SEARCH_FOLDS``
-folds; pass ``n`` and ``folds`` (50 and 10, say) for a thorough one.  A query fits its models anew
+``SEARCH`` says how many settings and folds the queries search by default: 50 and 10 for logistic
+regression, whose models are fitted all at once, and a short search for trees, which are fitted
+one by one; pass ``n`` and ``folds`` for a thorough one.  A query fits its models anew
 on the tables it is given.
 """
 
@@ -33,8 +34,8 @@ from tollworks.sources.tables import Tables
 DEFAULT_AS_OF = credit.DEFAULT_AS_OF
 SEED = 42
 BACKTEST_TRAIN, BACKTEST_TEST = "2023-01-01", "2024-01-01"
-SEARCH_SETTINGS = 3
-SEARCH_FOLDS = 2
+#: Settings and folds by family.
+SEARCH = {"logistic": (50, 10), "tree": (3, 2), "forest": (3, 2), "boosted": (3, 2)}
 PUBLISHED_MODEL = "forest"
 # Explanations score rows x permutations x background x (features + 1) walk steps; the
 # searched decision tree keeps that affordable, any family can be passed instead.
@@ -82,9 +83,10 @@ def model_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, seed: int
     return ModelContext(features, labels, split, frame, states, plans)
 
 
-def fitted_model(ctx: ModelContext, family: str, n: int = SEARCH_SETTINGS, folds: int = SEARCH_FOLDS,
+def fitted_model(ctx: ModelContext, family: str, n: int | None = None, folds: int | None = None,
                  seed: int = SEED, preset: str = train.DEFAULT_PRESET) -> tuple[PipelineModel, train.SearchResult]:
     """Random search then refit on the training part; memoised per context."""
+    n, folds = n or SEARCH[family][0], folds or SEARCH[family][1]
     key = (family, n, folds, seed, preset)
     if key not in ctx.models:
         linear = family == "logistic"
@@ -201,16 +203,16 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     return _test_scores(spark, root, "logistic")
 
 
-def random_search(spark: SparkSession, root: str, family: str = "logistic", n: int = SEARCH_SETTINGS,
-                  folds: int = SEARCH_FOLDS) -> DataFrame:
+def random_search(spark: SparkSession, root: str, family: str = "logistic", n: int | None = None,
+                  folds: int | None = None) -> DataFrame:
     """Cross-validated AUC of each sampled setting, ranked."""
     ctx = model_context(spark, root)
     _, result = fitted_model(ctx, family, n, folds)
     return train.search_frame(spark, result)
 
 
-def run_training(spark: SparkSession, root: str, out_dir: str, n: int = SEARCH_SETTINGS,
-                 folds: int = SEARCH_FOLDS) -> DataFrame:
+def run_training(spark: SparkSession, root: str, out_dir: str, n: int | None = None,
+                 folds: int | None = None) -> DataFrame:
     """Tune the four families, save models, search results, test set and leaderboard."""
     ctx = model_context(spark, root)
     ctx.prepared_train(False), ctx.prepared_train(True)
@@ -266,7 +268,7 @@ def back_test(spark: SparkSession, root: str, out_dir: str, train_cut=BACKTEST_T
         linear = family == "logistic"
         preparation = prep.fit_preparation(learned, *prep.leading_categories(learned), linear)
         data = train.arranged(materialize(preparation.transform(learned).select("customer_id", "label", "features")))
-        found = train.random_search(data, family, SEARCH_SETTINGS, SEARCH_FOLDS, seed)
+        found = train.random_search(data, family, *SEARCH[family], seed)
         model = train.refit(data, preparation, family, found.best, seed)
         model.write().overwrite().save(out_dir + "/model")
         scored = train.score(model, later)
