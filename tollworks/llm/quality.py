@@ -76,11 +76,13 @@ class NeighbourModel:
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
-        """Share of label 1 among the nearest labelled documents, each weighted by its cosine."""
+        """Share of label 1 among the nearest labelled documents, each weighted by its cosine; among
+        all of them for a text without terms, which is near to none."""
         cosines = self.project(terms) @ self.vectors.T
         nearest = np.argpartition(-cosines, self.neighbours - 1, axis=1)[:, :self.neighbours]
         weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6)
-        return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        near = (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        return np.where(terms.any(axis=1), near, self.labels.mean())
 
 
 def fit(terms: np.ndarray, labels: np.ndarray, dimensions: int = 64, neighbours: int = 15) -> NeighbourModel:
@@ -128,7 +130,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, per_l
     The model learns from the rows of ``labels`` (doc_id, quality) that have a document in
     ``labelled``, at most ``per_label`` of either quality; that bound is also what is sent to
     every task.  Only the text is used.  A null or empty text has no terms and gets the share
-    of label 1 among arbitrary neighbours.  Without any labelled document every score is 0.5.
+    of label 1 among all labelled documents.  Without any labelled document every score is 0.5.
     Repeated rows each give a row, other columns are ignored, and an empty table gives no rows.
     """
     terms, marks = labelled_sample(labelled, labels, per_label)

@@ -35,6 +35,9 @@ KINDS = (*KNOWN_FORMS, RANDOM)
 
 #: Shorter strings are not judged by tokens: too many rare words need as many as a random string.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+SEPARATOR = re.compile(r"[+/_=-]+")
+#: Random characters that make a string a secret; a few less than its least length, for separators within it.
+LEAST_RANDOM = 12
 #: Hexadecimal digests of the usual lengths (MD5 to SHA-512), UUIDs, and plain numbers.
 DIGEST_OR_IDENTIFIER = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -55,11 +58,19 @@ def known_spans(text: str) -> list[Span]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
+def random_characters(string: str, encoding: tiktoken.Encoding, chars_per_token: float) -> int:
+    """Characters in those parts between separators that need a token for every few characters.
+
+    Paths, hyphenated words and chemical names need many tokens for their separators and numbers,
+    but few for each word."""
+    return sum(len(part) for part in SEPARATOR.split(string) if not part.isdigit()
+               and len(part) < chars_per_token * len(encoding.encode_ordinary(part)))
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[Span]:
-    """Long unbroken strings that need a token for every few characters."""
-    return [(*m.span(), RANDOM) for m in CANDIDATE.finditer(text)
-            if not DIGEST_OR_IDENTIFIER.fullmatch(m[0])
-            and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0]))]
+    """Long unbroken strings with enough characters that no word explains."""
+    return [(*m.span(), RANDOM) for m in CANDIDATE.finditer(text) if not DIGEST_OR_IDENTIFIER.fullmatch(m[0])
+            and random_characters(m[0], encoding, chars_per_token) >= LEAST_RANDOM]
 
 
 def listed(spans: list[Span]) -> str:
