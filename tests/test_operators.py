@@ -80,6 +80,14 @@ def test_exact_quantiles_match_sorted_lists(spark, trim):
                 assert got[(g, p)][1] == pytest.approx(q)
 
 
+def test_quantiles_where_one_value_fills_most_rows(spark):
+    values = [0.0] * 5000 + [float(i) for i in range(1, 1200)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(8)
+    got = {r.prob: (r.kept, r.quantile) for r in exact_quantiles(df, "v", [0.5, 0.81, 0.9, 1.0], trim=0.01).collect()}
+    assert got == {p: (len(values) - 2 * 61, pytest.approx(_quantile(values, p, 0.01))) for p in (0.5, 0.81, 0.9, 1.0)}
+    assert exact_quantiles(df.limit(0), "v", [0.5]).collect() == []
+
+
 def test_top_n_per_group_respects_each_quota(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["big", "big", "big", "mid", "small"]), i, rnd.randint(0, 9)) for i in range(500)]

@@ -120,7 +120,7 @@ def roc(scored: DataFrame) -> DataFrame:
     counts = score_counts(scored).withColumn("_all", F.lit(0))
     tot = _class_totals(counts, ["_all"])
     a = auc(scored).withColumn("_all", F.lit(0))
-    pts = counts.join(tot, on="_all").join(a, on="_all")
+    pts = counts.join(F.broadcast(tot), on="_all").join(F.broadcast(a), on="_all")  # one row each
     curve = pts.select(F.col("score").alias("threshold"),
                        F.try_divide(F.col("pos_ge").cast("double"), F.col("_P").cast("double")).alias("tpr"),
                        F.try_divide(F.col("neg_ge").cast("double"), F.col("_N").cast("double")).alias("fpr"), "auc")
@@ -132,7 +132,7 @@ def pr(scored: DataFrame) -> DataFrame:
     """Precision and recall at every distinct score (recall NULL without positives)."""
     counts = score_counts(scored).withColumn("_all", F.lit(0))
     tot = _class_totals(counts, ["_all"])
-    pts = counts.join(tot, on="_all")
+    pts = counts.join(F.broadcast(tot), on="_all")  # one row
     return pts.select(F.col("score").alias("threshold"),
                       (F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge"))).cast("double").alias("precision"),
                       F.try_divide(F.col("pos_ge").cast("double"), F.col("_P").cast("double")).alias("recall"))

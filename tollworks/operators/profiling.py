@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollworks.operators.sequence import exact_quantiles, quantile_columns
@@ -83,10 +83,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Frequency and share of each value, NULL included.  The window runs over the
-    aggregated values (one row per distinct value), never over table rows."""
+    """Frequency and share of each value, NULL included.  The number of rows comes from a
+    scalar subquery, so distinct values are never gathered in one task."""
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
+    total = df.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("share", F.col("rows").cast("double") / total)
 
 

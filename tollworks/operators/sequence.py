@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollworks.operators.joins import bounded_broadcast
-from tollworks.session import checkpoint_dir
+from tollworks.session import checkpoint_dir, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -72,48 +72,54 @@ def global_sequence(df: DataFrame, order: Sequence[Column], group_cols: Sequence
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = (),
-                    trim: float = 0.0, checkpoint: bool = True) -> DataFrame:
+                    trim: float = 0.0) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Non-NULL values of ``value`` are ranked per group; with ``trim`` > 0 the lowest and
     highest ``floor(trim * n)`` rows are set aside first.  For a kept count ``m`` the
-    quantile ``p`` sits at rank ``(m - 1) * p``; only the two rows around each such rank
-    are fetched, so no group is ever gathered into one task or into memory.
+    quantile ``p`` sits at rank ``(m - 1) * p``, between two rows at most.
+
+    Rows are first counted per distinct value, so a value that most rows hold is one row from
+    then on.  The counts are sorted over many partitions, and only the partitions in which a
+    wanted rank falls are added up value by value.
 
     Returns one row per (group, prob): ``group_cols..., prob, kept, quantile``.
     """
-    base = df.select(*group_cols, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered, sizes = ranked_with_sizes(base, [F.col("_v").asc()], group_cols, "_pos", 0, checkpoint)
-
-    trim_n = F.floor(F.col("_n") * F.lit(float(trim))).cast("long")
-    kept = F.col("_n") - 2 * F.col("_t")
-    h = (F.col("kept") - 1).cast("double") * F.col("prob")
-    targets = (sizes.withColumn("_t", trim_n).withColumn("kept", kept)
-               .filter(F.col("kept") > 0)
-               .withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-               .withColumn("_lo", F.col("_t") + F.floor(h).cast("long"))
-               .withColumn("_hi", F.col("_t") + F.ceil(h).cast("long"))
-               .withColumn("_frac", h - F.floor(h)))
-    wanted = targets.select(*[F.col(c).alias("_w_" + c) for c in group_cols], F.col("prob").alias("_w_prob"),
-                            F.explode(F.array("_lo", "_hi")).alias("_w_pos")).distinct()
-    cond = F.col("_pos") == F.col("_w_pos")
-    for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col("_w_" + c))
-    picked = numbered.join(bounded_broadcast(wanted), cond, "inner").select(
-        *group_cols, F.col("_w_prob").alias("prob"), "_pos", "_v")
-
-    # Bring the two neighbouring values of each target rank together and interpolate.
-    tgt = targets.select(*[F.col(c).alias("_g_" + c) for c in group_cols], F.col("prob").alias("_g_prob"),
-                         "kept", "_lo", "_hi", "_frac")
-    cond = F.col("prob") == F.col("_g_prob")
-    for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col("_g_" + c))
-    both = picked.join(tgt, cond, "inner")
-    res = both.groupBy(*group_cols, "prob", "kept", "_frac").agg(
-        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col("_v"))).alias("_vhi"))
-    return res.select(*group_cols, "prob", "kept",
-                      (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"))
+    groups = list(group_cols)
+    counts = (df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ordered = materialize(counts.orderBy(*[F.col(g).asc_nulls_first() for g in groups], "_v")
+                          .withColumn("_part", F.spark_partition_id()))
+
+    # One row per (group, partition): how many of the group's rows come before it.
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ordered.groupBy(*groups, "_part").agg(F.sum("_c").alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+             .withColumn("_total", F.sum("_n").over(whole)))
+    low_rank = (F.col("kept") - 1).cast("double") * F.col("prob")
+    wanted = (parts.withColumn("_t", F.floor(F.col("_total") * F.lit(float(trim))).cast("long"))
+              .withColumn("kept", F.col("_total") - 2 * F.col("_t")).filter(F.col("kept") > 0)
+              .withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .withColumn("_frac", low_rank - F.floor(low_rank))
+              .withColumn("_upper", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumn("_rank", F.col("_t") + F.when(F.col("_upper"), F.ceil(low_rank)).otherwise(F.floor(low_rank))
+                          - F.col("_before"))
+              .filter((F.col("_rank") >= 0) & (F.col("_rank") < F.col("_n")))
+              .select(*[F.col(g).alias("_w_" + g) for g in groups], F.col("_part").alias("_w_part"),
+                      "prob", "kept", "_frac", "_upper", "_rank"))
+    wanted = bounded_broadcast(materialize(wanted))
+
+    same_part = F.col("_part") == F.col("_w_part")
+    for g in groups:
+        same_part = same_part & F.col(g).eqNullSafe(F.col("_w_" + g))
+    through = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (ordered.join(wanted, same_part, "left_semi").withColumn("_end", F.sum("_c").over(through))
+              .join(wanted, same_part & (F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_c"))))
+    ends = picked.groupBy(*groups, "prob", "kept", "_frac").agg(
+        F.max(F.when(~F.col("_upper"), F.col("_v"))).alias("_lo"), F.max(F.when(F.col("_upper"), F.col("_v"))).alias("_hi"))
+    return ends.select(*groups, "prob", "kept",
+                       (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
 
 
 def quantile_columns(long_q: DataFrame, group_cols: Sequence[str], names: dict[float, str]) -> DataFrame:
