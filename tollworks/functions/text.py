@@ -6,6 +6,7 @@ code generation; none ships rows to Python.
 
 from __future__ import annotations
 
+import json
 import operator
 import unicodedata
 from collections.abc import Iterable
@@ -50,28 +51,27 @@ def tax_is_person(c) -> Column:
     return F.length(tax_digits(c)) <= 11
 
 
-def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, ASCII base) for the Latin-1 and Latin Extended-A ranges.
+def _plain_letters() -> dict[str, str]:
+    """The ASCII characters that each other character decomposes into, by the Unicode tables."""
+    found = {}
+    for code in range(0x80, 0x10000):
+        decomposed = unicodedata.normalize("NFKD", chr(code))
+        if plain := decomposed.encode("ascii", "ignore").decode():
+            found[chr(code)] = plain
+    return found
 
-    Built from the Unicode decomposition of each code point, so the table follows a rule
-    rather than a hand-typed list.
-    """
-    src, dst = [], []
-    for code in range(0x00C0, 0x0180):
-        ch = chr(code)
-        base = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
 
-
-_ACCENTED, _PLAIN = _accent_table()
+_PLAIN = _plain_letters()
+_SINGLE = {c: p for c, p in _PLAIN.items() if len(p) == 1}
+_SEVERAL = json.dumps({c: p for c, p in _PLAIN.items() if len(p) > 1})
 
 
 def strip_accents(c) -> Column:
-    """Replace accented Latin letters by their base letter, then drop other non-ASCII."""
-    return F.regexp_replace(F.translate(_col(c), _ACCENTED, _PLAIN), r"[^\x00-\x7F]", "")
+    """Replace characters by the ASCII ones they decompose into (é: e, ﬁ: fi); other non-ASCII ones are dropped."""
+    text = F.translate(_col(c), "".join(_SINGLE), "".join(_SINGLE.values()))
+    several = F.from_json(F.lit(_SEVERAL), "map<string,string>")
+    spelled = F.array_join(F.transform(F.split(text, ""), lambda x: F.coalesce(F.element_at(several, x), x)), "")
+    return F.regexp_replace(F.when(text.rlike(r"[^\x00-\x7F]"), spelled).otherwise(text), r"[^\x00-\x7F]", "")
 
 
 def slugify(c) -> Column:

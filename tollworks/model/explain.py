@@ -13,16 +13,20 @@ most ``background`` training rows; it is shipped to the tasks inside the plan as
 array, which is its proven size bound.  A step's probability is credited to the feature
 that entered at that step and debited from the feature that enters next, so the
 contributions come from one aggregation, without a window.
+
+Trees and forests need no walks: their values are computed exactly from their leaves.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollworks.model.prep import FEATURE_SOURCES, NUMERIC_RAW
+from tollworks.model.prep import FEATURE_SOURCES, NUMERIC_RAW, feature_names
 from tollworks.model.train import score
+from tollworks.model.tree_explain import tree_shapley
+from tollworks.session import materialize
 
 DEFAULT_BACKGROUND = 100
 DEFAULT_PERMUTATIONS = 20
@@ -48,6 +52,11 @@ def _literal_rows(rows: list, cols: list[str]) -> Column:
     return F.array(*structs)
 
 
+def _background_table(spark: SparkSession, rows: list, cols: list[str]) -> DataFrame:
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
+                                 ", ".join(f"{c} {'double' if c in NUMERIC_RAW else 'string'}" for c in cols))
+
+
 def base_value(model: PipelineModel, bg: DataFrame) -> float:
     row = score(model, bg).agg(F.avg("score")).first()
     return float(row[0])
@@ -62,17 +71,17 @@ def shapley(model: PipelineModel, explained_raw: DataFrame, bg_rows: list, permu
     d = len(names)
     n_bg = len(bg_rows)
 
-    walks = (explained_raw.select("customer_id", *cols)
+    walks = (explained_raw.select("customer_id", *cols).withColumn("_b", F.explode(_literal_rows(bg_rows, cols)))
              .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1)))))
-    # Rank of each feature in the walk's permutation: order by a keyed hash per (customer,
-    # pair of walks); odd walks reverse the order of their even partner (antithetic pairs).
-    keys = [F.xxhash64(F.lit(seed), F.col("customer_id"), F.floor(F.col("_k") / 2), F.lit(j)) for j in range(d)]
+    # Rank of each feature in the walk's permutation: order by a keyed hash per (customer, background
+    # row, pair of walks); odd walks reverse the order of their even partner (antithetic pairs).
+    keys = [F.xxhash64(F.lit(seed), F.col("customer_id"), F.col("_b._bg"), F.floor(F.col("_k") / 2), F.lit(j))
+            for j in range(d)]
     for j in range(d):
         rank = sum(((keys[i] < keys[j]) | ((keys[i] == keys[j]) & F.lit(i < j))).cast("int")
                    for i in range(d) if i != j)
         pos = F.when(F.col("_k") % 2 == 0, rank).otherwise(F.lit(d - 1) - rank)
         walks = walks.withColumn(f"_p{j}", pos)
-    walks = walks.withColumn("_b", F.explode(_literal_rows(bg_rows, cols)))
     steps = walks.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(d))))
     mixed = steps.select(
         "customer_id", "_s", *[F.col(f"_p{j}") for j in range(d)],
@@ -95,15 +104,39 @@ def shapley(model: PipelineModel, explained_raw: DataFrame, bg_rows: list, permu
     contrib = parts.groupBy("customer_id", F.col("_c.feature").alias("feature")).agg(
         (F.sum("_c.v") / walks_per_customer).alias("contribution"))
 
-    bg_df = spark.createDataFrame([tuple(r[c] for c in cols) for r in bg_rows],
-                                  ", ".join(f"{c} {'double' if c in NUMERIC_RAW else 'string'}" for c in cols))
-    base = base_value(model, bg_df)
+    base = base_value(model, _background_table(spark, bg_rows, cols))
     values = explained_raw.select("customer_id", F.explode(F.array(*[
         F.struct(F.lit(n).alias("feature"), F.col(c).cast("string").alias("value")) for n, c in zip(names, cols)
     ])).alias("_v")).select("customer_id", "_v.feature", "_v.value")
-    # The result has one row per (customer, feature); keep it so summaries reuse it.
-    return (contrib.join(values, on=["customer_id", "feature"], how="inner")
-            .select("customer_id", "feature", "value", "contribution", F.lit(base).alias("base")).persist())
+    # The result has one row per (customer, feature); stored, so that summaries reuse it.
+    return materialize(contrib.join(values, on=["customer_id", "feature"], how="inner")
+                       .select("customer_id", "feature", "value", "contribution", F.lit(base).alias("base")))
+
+
+def exact_shapley(model: PipelineModel, explained_raw: DataFrame, bg_rows: list, model_dir: str) -> DataFrame:
+    """The same rows as :func:`shapley`, without sampling, for a tree or forest behind its preparation.
+
+    The fitted trees are saved to ``model_dir`` and read back as a table of nodes.
+    """
+    spark = explained_raw.sparkSession
+    names, cols = list(FEATURE_SOURCES), list(FEATURE_SOURCES.values())
+    *preparation, trees = model.stages
+    prepare = PipelineModel(stages=preparation)
+    trees.write().overwrite().save(model_dir)
+    background = _background_table(spark, bg_rows, cols)
+    values = F.array(*[F.col(c).cast("string") for c in cols]).alias("values")
+    # The preparation replaces some raw columns by others of the same name, so values are kept aside first.
+    prepared = prepare.transform(explained_raw.select("customer_id", *cols, values)).select(
+        "customer_id", "values", "features")
+    slots = feature_names(prepared)
+    owner = [next(i for i, n in enumerate(names) if slot == n or slot.startswith(n + "_oh_")) for slot in slots]
+    found = tree_shapley(prepared, prepare.transform(background), model_dir, owner, len(names))
+    base = base_value(model, background)
+    labels = F.array(*[F.lit(n) for n in names])
+    return materialize(
+        found.select("customer_id", F.explode(F.arrays_zip(labels.alias("feature"), "values", "contributions")).alias("_e"))
+        .select("customer_id", F.col("_e.feature").alias("feature"), F.col("_e.values").alias("value"),
+                F.col("_e.contributions").alias("contribution"), F.lit(base).alias("base")))
 
 
 def importance(contribs: DataFrame) -> DataFrame:

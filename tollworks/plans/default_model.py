@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tollworks.functions import as_date, ts_lit
 from tollworks.model import evaluation as ev
-from tollworks.model import explain, prep, train
+from tollworks.model import explain, prep, store, train
 from tollworks.operators.sequence import exact_quantiles
 from tollworks.plans import credit
 from tollworks.session import fresh_output_dir, materialize
@@ -37,8 +37,7 @@ BACKTEST_TRAIN, BACKTEST_TEST = "2023-01-01", "2024-01-01"
 #: Settings and folds by family.
 SEARCH = {"logistic": (50, 10), "tree": (3, 2), "forest": (3, 2), "boosted": (3, 2)}
 PUBLISHED_MODEL = "forest"
-# Explanations score rows x permutations x background x (features + 1) walk steps; the
-# searched decision tree keeps that affordable, any family can be passed instead.
+# Trees and forests are explained exactly; for other families the contributions are estimated.
 EXPLAINED_MODEL = "tree"
 MEDIAN_FEATURES = ["loans", "uses_highway", "uses_parking", "uses_membership", "mean_balance", "mean_top_up",
                    "mean_payback_days", "age", "days_owing"]
@@ -309,16 +308,24 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_scores(spark: SparkSession, root: str, out_dir: str, model_name: str = PUBLISHED_MODEL,
-                   as_of=DEFAULT_AS_OF, jdbc_url: str | None = None, table: str = "PUBLISHED_SCORES") -> DataFrame:
-    """Score every customer of the feature table with the saved model, replace the
-    published table over JDBC and write the scores as CSV."""
-    ctx = model_context(spark, root)
-    model, _ = fitted_model(ctx, model_name)
-    path = f"{out_dir}/models/{model_name}"
-    model.write().overwrite().save(path)
-    saved = PipelineModel.load(path)
-    raw = prep.raw_frame(ctx.features)
-    scores = train.score(saved, raw).select(
+                   as_of=DEFAULT_AS_OF, jdbc_url: str | None = None, table: str = "PUBLISHED_SCORES",
+                   model_store: str | None = None) -> DataFrame:
+    """Score every customer of the feature table with a saved model, replace the
+    published table over JDBC and write the scores as CSV.
+
+    The latest model of that name in ``model_store`` is used as it is.  Only where the store has
+    none is one trained and saved there first.
+    """
+    model_store = model_store or out_dir + "/models"
+    saved = store.load_model(spark, model_store, model_name)
+    if saved:
+        features = materialize(credit.build_features(Tables(spark, root), as_of))
+    else:
+        ctx = model_context(spark, root, as_of)
+        features = ctx.features
+        store.save_model(spark, model_store, model_name, fitted_model(ctx, model_name)[0], as_date(as_of))
+        saved = store.load_model(spark, model_store, model_name)
+    scores = train.score(saved, prep.raw_frame(features)).select(
         "customer_id", F.round("score", 4).alias("score"), F.lit(model_name).alias("model"),
         F.lit(as_date(as_of)).alias("scored_on"))
     write_table(scores, out_dir + "/scores")
@@ -330,9 +337,11 @@ def publish_scores(spark: SparkSession, root: str, out_dir: str, model_name: str
     return stored
 
 
-def score_customers(spark: SparkSession, root: str, model_name: str = PUBLISHED_MODEL, as_of=DEFAULT_AS_OF) -> DataFrame:
+def score_customers(spark: SparkSession, root: str, model_name: str = PUBLISHED_MODEL, as_of=DEFAULT_AS_OF,
+                    model_store: str | None = None) -> DataFrame:
     """Every customer scored with the chosen saved model, published and exported."""
-    return publish_scores(spark, root, fresh_output_dir(spark, "score_customers"), model_name, as_of)
+    return publish_scores(spark, root, fresh_output_dir(spark, "score_customers"), model_name, as_of,
+                          model_store=model_store)
 
 
 # ---------------------------------------------------------------------------------------
@@ -345,11 +354,13 @@ def shapley_of(spark: SparkSession, root: str, model_name: str = EXPLAINED_MODEL
     ctx = model_context(spark, root)
     model, _ = fitted_model(ctx, model_name)
     bg = explain.background_rows(ctx.part("train"), background, SEED)
+    if model_name in ("tree", "forest"):
+        return explain.exact_shapley(model, ctx.part("test"), bg, fresh_output_dir(spark, "explained_model"))
     return explain.shapley(model, ctx.part("test"), bg, permutations, SEED)
 
 
 def shapley_values(spark: SparkSession, root: str) -> DataFrame:
-    """Per test customer and feature: value, estimated contribution and base value."""
+    """Per test customer and feature: value, contribution to the score and base value."""
     return shapley_of(spark, root)
 
 
