@@ -3,7 +3,8 @@
 A passage is repeated where a string of 50 bytes also starts in a document with a smaller id.
 Each such string is dealt out by its anchor, the 12 bytes in it with the smallest hash, so
 equal strings meet in one shard, and neighbouring strings with one anchor travel as one
-segment.  A shard drops anchors that only one document has, sorts the remaining strings so
+segment.  Bytes that are frequent in the corpus become an anchor only where a string has no
+others, so a phrase that most documents hold does not gather its surroundings in one shard.  A shard drops anchors that only one document has, sorts the remaining strings so
 that equal ones are neighbours, and compares neighbours byte by byte.
 """
 
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute  # makes pa.compute available
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ ANCHOR = 12
 SLICE_BYTES = 2_000_000
 #: Strings compared at a time within a shard; those of one anchor stay together.
 STRINGS_AT_ONCE = 1_000_000
+#: Byte sequences are counted in this many slots by their hash, whatever the size of the corpus.
+COUNT_SLOTS = 1 << 20
+#: A slot is frequent from this count on, and from this many times the mean of all slots.
+FREQUENT, FREQUENT_TIMES = 10_000, 16
 SEGMENT_SCHEMA = "shard int, ids binary, starts binary, lengths binary, anchors binary, content binary"
 RANGE_SCHEMA = "doc_id long, start long, stop long"
 
@@ -40,9 +46,35 @@ def anchor_hash(content: np.ndarray, at: np.ndarray | slice = slice(None)) -> np
     return mixed * np.uint64(0x9E3779B97F4A7C15)
 
 
-def segments(content: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(20)).astype(np.int64) & (COUNT_SLOTS - 1)
+
+
+def frequent_slots(docs: DataFrame) -> np.ndarray:
+    """Which slots hold byte sequences that are frequent in the whole corpus."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(COUNT_SLOTS, np.int64)
+        for parts in slices(batches, ANCHOR - 1):
+            whole = b"".join(content for *_, content in parts)
+            if len(whole) >= ANCHOR:
+                found += np.bincount(count_slot(anchor_hash(np.frombuffer(whole, np.uint8))), minlength=COUNT_SLOTS)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(found[used])], names=["slot", "n"])
+
+    counts = docs.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counted = counts.toArrow()  # at most one row a slot
+    n = counted["n"].to_numpy()
+    frequent = np.zeros(COUNT_SLOTS, bool)
+    frequent[counted["slot"].to_numpy()[n > max(FREQUENT, FREQUENT_TIMES * n.sum() / COUNT_SLOTS)]] = True
+    return frequent
+
+
+def segments(content: np.ndarray, ends: np.ndarray, length: int,
+             frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end and anchor of each run of ``length``-byte strings that share their anchor."""
-    keys = (anchor_hash(content) >> np.uint64(24) << np.uint64(24)) | np.arange(len(content) - ANCHOR + 1, dtype=np.uint64)
+    hashes = anchor_hash(content)
+    last = frequent[count_slot(hashes)].astype(np.uint64) << np.uint64(63)  # behind all that are not frequent
+    keys = (hashes >> np.uint64(25) << np.uint64(24)) | last | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, length - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -87,7 +119,7 @@ def unpack_numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.int64)
 
 
-def deal_out(docs: DataFrame, shards: int, length: int) -> DataFrame:
+def deal_out(docs: DataFrame, shards: int, length: int, frequent: Broadcast) -> DataFrame:
     """Segments of all texts by shard.
 
     A segment that a smaller id has within the same task is known to be repeated: its place
@@ -103,7 +135,7 @@ def deal_out(docs: DataFrame, shards: int, length: int) -> DataFrame:
             sizes = np.array([len(content) for *_, content in parts])
             ends = np.cumsum(sizes)
             content = np.frombuffer(whole, np.uint8)
-            starts, stops, anchors = segments(content, ends, length)
+            starts, stops, anchors = segments(content, ends, length, frequent.value)
             part = np.searchsorted(ends, starts, side="right")
             ids = np.array([doc_id for doc_id, *_ in parts])[part]
             places = starts + np.array([offset for _, offset, _ in parts])[part] - (ends - sizes)[part]
@@ -231,7 +263,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 10_000_
         raise ValueError("length must be from 24 to 200")
     docs = id_and_text(docs, id_column, text_column)
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    ranges = (deal_out(docs, 1 + total // shard_bytes, length).groupBy("shard")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs))
+    ranges = (deal_out(docs, 1 + total // shard_bytes, length, frequent).groupBy("shard")
               .applyInArrow(lambda shard: repeated_ranges(shard, length), RANGE_SCHEMA))
     by_text = ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
