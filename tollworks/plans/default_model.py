@@ -35,7 +35,7 @@ DEFAULT_AS_OF = credit.DEFAULT_AS_OF
 SEED = 42
 BACKTEST_TRAIN, BACKTEST_TEST = "2023-01-01", "2024-01-01"
 #: Settings and folds by family.
-SEARCH = {"logistic": (50, 10), "tree": (3, 2), "forest": (3, 2), "boosted": (3, 2)}
+SEARCH = {"logistic": (50, 10), "tree": (50, 10), "forest": (50, 2), "boosted": (3, 2)}
 PUBLISHED_MODEL = "forest"
 # Trees and forests are explained exactly; for other families the contributions are estimated.
 EXPLAINED_MODEL = "tree"
