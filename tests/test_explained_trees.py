@@ -17,6 +17,7 @@ from tollworks.functions.text import slugify
 from tollworks.model import store
 from tollworks.model.stages import ExpressionStage
 from tollworks.model.tree_explain import tree_shapley
+from tollworks.plans import default_model as dm
 
 SLOTS = [0, 1, 2, 2, 3]  # the third feature fills two slots of the vector
 
@@ -71,6 +72,15 @@ def test_store_returns_the_latest_or_a_named_version(spark, made_up_rows, tmp_pa
     assert [(r.version, r.trained_for.day) for r in store.versions(spark, folder).orderBy("version").collect()] == [(1, 1), (2, 3)]
 
 
+def test_scoring_uses_the_saved_model(spark, sf0001, monkeypatch, tmp_path):
+    saved = str(tmp_path / "store")
+    store.save_model(spark, saved, "tree", dm.baseline_tree(dm.model_context(spark, sf0001)), dt.date(2024, 1, 1))
+    monkeypatch.setattr(dm, "fitted_model", None)  # a fit would fail
+    runs = [sorted(map(tuple, dm.publish_scores(spark, sf0001, str(tmp_path / run), "tree", model_store=saved).collect()))
+            for run in ("first", "second")]
+    assert runs[0] and runs[0] == runs[1]
+
+
 def test_expression_stage_is_saved_with_its_pipeline(spark, tmp_path):
     table = spark.createDataFrame([(1, 2.0), (2, None)], "id int, x double")
     stages = [ExpressionStage(expression="coalesce(x, 0) * 2 + id", outputCol="y"), ExpressionStage()]

@@ -7,10 +7,9 @@ search with stratified cross-validation; held-out customers are scored, models a
 and reloaded, every customer is scored for publication, and scores are explained with
 interventional Shapley values.
 
-``SEARCH`` says how many settings and folds the queries search by default: 50 and 10 for logistic
-regression, whose models are fitted all at once, and a short search for trees, which are fitted
-one by one; pass ``n`` and ``folds`` for a thorough one.  A query fits its models anew
-on the tables it is given.
+``SEARCH`` says how many settings and folds the queries search by default.  Boosted trees are fitted one
+by one, so their default search is short; pass ``n`` and ``folds`` for a thorough one.  Scoring can use
+a saved model; all other queries fit their models anew on the tables they are given.
 """
 
 from __future__ import annotations
