@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tollworks.plans import reference_sql
-from tollworks.sources.tables import read_table
+from tollworks.sources.tables import SCHEMAS, read_table, table_path
 from tollworks.streaming import message_dedup, tag_scores
 
 SQL = reference_sql()
@@ -66,3 +66,18 @@ def test_message_dedup_with_restart(spark, odd, tmp_path):
     want = read_table(spark, odd, "message_passages").dropDuplicates(["item_id"])
     assert got.count() == got.select("item_id").distinct().count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    for table in ("message_passages", "file_details", "lanes", "subscriptions", "active_base", "score_params"):
+        read_table(spark, sf0001, table).repartition(3).write.parquet(table_path(root, table))
+    items = read_table(spark, root, "message_passages").select("item_id").distinct().count()
+    assert message_dedup.message_dedup_stream(spark, root).count() == items > 0
+    assert_same(tag_scores.tag_score_stream(spark, root), SQL["daily_score_log"], sf0001)
+
+
+def test_message_dedup_without_messages(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["message_passages"]).write.parquet(table_path(str(tmp_path), "message_passages"))
+    got = message_dedup.message_dedup_stream(spark, str(tmp_path))
+    assert got.columns == message_dedup.COLUMNS and got.count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tollworks.functions import epoch_day
 from tollworks.session import fresh_output_dir
 from tollworks.sources.storage import path_exists, write_table
-from tollworks.sources.tables import SCHEMAS
+from tollworks.sources.tables import SCHEMAS, table_path
 
 COLUMNS = [f.name for f in SCHEMAS["message_passages"].fields]
 
@@ -54,10 +54,14 @@ def run_dedup(spark: SparkSession, source_dir: str, target: str, checkpoint: str
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The stored messages; none where no message has arrived yet."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], SCHEMAS["message_passages"])
     return spark.read.parquet(target).select(*COLUMNS)
 
 
 def message_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """The message feed of ``root`` streamed into a fresh deduplicated table."""
     out = fresh_output_dir(spark, "message_dedup_stream")
-    return run_dedup(spark, root, out + "/messages", out + "/checkpoint")
+    # The table may be one file or a folder of files with any names.
+    return run_dedup(spark, table_path(root, "message_passages"), out + "/messages", out + "/checkpoint", glob="*")

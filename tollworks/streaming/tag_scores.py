@@ -31,30 +31,36 @@ from tollworks.functions import day_window
 from tollworks.plans import tags
 from tollworks.session import fresh_output_dir
 from tollworks.sources.storage import path_exists, remove_own_folder, replace_partitions, write_table
-from tollworks.sources.tables import SCHEMAS, Tables
+from tollworks.sources.tables import SCHEMAS, Tables, table_path
 
 READ_COLUMNS = tags.READ_COLUMNS
 
 
-def _stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None,
+def _stream(spark: SparkSession, root: str, folder: str | None, table: str, files_per_trigger: int | None,
             glob: str | None = None) -> DataFrame:
+    """Files of ``folder`` as they arrive; without one, those of the table below ``root``, which may be one
+    file or a folder of files with any names."""
+    if folder is None:
+        folder, glob = table_path(root, table), glob or "*"
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}*.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.option("recursiveFileLookup", "true").parquet(folder)
 
 
-def streamed_reads(spark: SparkSession, root: str, message_dir: str, file_dir: str, as_of,
+def streamed_reads(spark: SparkSession, root: str, message_dir: str | None, file_dir: str | None, as_of,
                    files_per_trigger: int | None = None, message_glob: str | None = None,
                    file_glob: str | None = None) -> DataFrame:
     """Unified reads of both streams (distinctness is enforced per micro-batch and against
     the stored reads)."""
     lanes = Tables(spark, root).lanes
-    msg = tags.classify_message_reads(_stream(spark, message_dir, "message_passages", files_per_trigger, message_glob), as_of)
+    msg = tags.classify_message_reads(_stream(spark, root, message_dir, "message_passages", files_per_trigger,
+                                           message_glob), as_of)
     msg = (msg.join(tags.operator_codes(lanes), on="operator_code", how="left")
            .select(F.lit("message").alias("feed"), "operator_id", "day", "plaza", "lane", "device_id", "outcome")
            .filter(F.col("outcome") == tags.READ_FAIL))
-    fil = tags.classify_file_reads(_stream(spark, file_dir, "file_details", files_per_trigger, file_glob), as_of).select(
+    fil = tags.classify_file_reads(_stream(spark, root, file_dir, "file_details", files_per_trigger,
+                                           file_glob), as_of).select(
         F.lit("file").alias("feed"), "operator_id", "day", "plaza", "lane", "device_id", "outcome")
     both = msg.unionByName(fil)
     return both.filter((F.col("outcome") != tags.UNCLASSIFIED) & F.col("device_id").isNotNull())
@@ -115,7 +121,7 @@ def run_stream(spark: SparkSession, root: str, out_dir: str, message_dir: str |
     Call again with the same ``out_dir`` and ``checkpoint`` after more files arrive, or
     after a stop, to continue from where the previous run ended."""
     updater = LogUpdater(spark, root, out_dir, as_of)
-    reads = streamed_reads(spark, root, message_dir or root, file_dir or root, as_of, files_per_trigger,
+    reads = streamed_reads(spark, root, message_dir, file_dir, as_of, files_per_trigger,
                            message_glob, file_glob)
     query = (reads.writeStream.foreachBatch(updater)
              .option("checkpointLocation", checkpoint or out_dir + "/checkpoint")
