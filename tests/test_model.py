@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import threading
 
 import pytest
 from pyspark.ml import Pipeline
@@ -76,6 +77,21 @@ def test_roundtrip_equal_scores(spark, sf001):
     assert rows and all(r.score_before == r.score_after for r in rows)
 
 
+def test_roundtrip_fits_families_side_by_side(spark, sf0001, monkeypatch):
+    together = threading.Barrier(4)
+    fitted = {}
+
+    def fit(ctx, family, *_):
+        if family not in fitted:
+            together.wait(60)  # fails unless all four are being fitted
+            fitted[family] = (dm.baseline_tree(ctx), dm.train.SearchResult(family, [(1, "", 0.5, 0.0, 0.5, 1)], {}))
+        return fitted[family]
+
+    monkeypatch.setattr(dm, "fitted_model", fit)
+    rows = dm.model_roundtrip(spark, sf0001).collect()
+    assert {r.model for r in rows} == set(dm.train.FAMILIES) == set(fitted)
+
+
 def _exact_shapley(f, x, backgrounds):
     d = len(x)
     out = [0.0] * d
