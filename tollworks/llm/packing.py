@@ -10,7 +10,6 @@ open sequences hold is laid out anew in full sequences and sequences of a power
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -18,6 +17,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,10 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, loss_tokens long, ids_crc
 ID_BYTES = 4
 #: Texts with these go to the tokenizer whole: its special tokens, and separators that
 #: str.split takes for white space and the tokenizer does not.
-NOT_BY_WORD = re.compile(r"<\|(?:start|end)oftext\|>|[\x1c-\x1f]")
+NOT_BY_WORD = ("<|startoftext|>", "<|endoftext|>", "\x1c", "\x1d", "\x1e", "\x1f")
 #: The apostrophe is missing because it may begin a token of letters, as in 's.
 MARKS = ".,;:!?*#$%&|()[]\"-"
+WORDS_AT_ONCE = 100
 
 
 class WordTokenizer:
@@ -54,25 +55,46 @@ class WordTokenizer:
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  Words go to the tokenizer many at a time with a zero between them, which is
+        quicker than one by one; a digit is always a token of its own."""
+        zero = self._direct(["0"])[0]
+        single = [w for w in words if not w or "0" in w]
+        yield from zip(single, self._direct(single))
+        joined = [w for w in words if w and "0" not in w]
+        groups = [joined[i:i + WORDS_AT_ONCE] for i in range(0, len(joined), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._direct(["0".join(g) for g in groups])):
+            cuts = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(zero, "<u4")[0]) * ID_BYTES
+            for word, start, stop in zip(group, [0, *(cuts + ID_BYTES).tolist()], [*cuts.tolist(), len(ids)], strict=True):
+                yield word, ids[start:stop]
+
     def _learn(self, words: list[str]) -> None:
         """Words are looked up in lower case, as the vocabulary has them, and without the marks that end
         them, which are tokens of their own after a letter.  A letter that gains a combining mark in
         lower case, as the dotted capital I does, would draw the marks after it into its token."""
-        parts = {}
+        parts = []
         for word in words:
-            stem = word.rstrip(MARKS)
-            marks = word[len(stem):] if stem.lower().isalpha() else ""
-            stem = word[:len(word) - len(marks)]
-            parts[word] = (stem.lower() if stem.isascii() else stem, marks)
-        new = [w for w in set(chain.from_iterable(parts.values())) if w not in self.known]
-        self.known.update(zip(new, self._direct(new)))
-        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in parts.items())
+            stem, marks = word.rstrip(MARKS), ""
+            if len(stem) < len(word):
+                if stem.lower().isalpha():
+                    marks = word[len(stem):]
+                else:
+                    stem = word
+            parts.append((word, stem.lower() if stem.isascii() else stem, marks))
+        known = self.known
+        new = {stem for _, stem, _ in parts if stem not in known}
+        new.update(marks for marks in {marks for *_, marks in parts} if marks not in known)
+        known.update(self._word_ids(list(new)))
+        for word, stem, marks in parts:
+            known[word] = known[stem] + known[marks] if marks else known[stem]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.remember:
             self.known.clear()
-        whole = [i for i, t in enumerate(texts) if NOT_BY_WORD.search(t)]
+        whole = [i for i, t in enumerate(texts) if any(s in t for s in NOT_BY_WORD)]
         words = [t.split() for t in texts]
+        for i in whole:
+            words[i] = []
         self._learn([w for w in set().union(*words) if w not in self.known])
         ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for i, direct in zip(whole, self._direct([texts[i] for i in whole])):
