@@ -28,6 +28,8 @@ SLICE_BYTES = 2_000_000
 STRINGS_AT_ONCE = 1_000_000
 #: Byte sequences are counted in this many slots by their hash, whatever the size of the corpus.
 COUNT_SLOTS = 1 << 20
+#: Counts are added up in this many blocks of neighbouring slots.
+COUNT_BLOCKS = 64
 #: A slot is frequent from this count on, and from this many times the mean of all slots.
 FREQUENT, FREQUENT_TIMES = 10_000, 16
 SEGMENT_SCHEMA = "shard int, ids binary, starts binary, lengths binary, anchors binary, content binary"
@@ -50,6 +52,15 @@ def count_slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(20)).astype(np.int64) & (COUNT_SLOTS - 1)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts with all their first bytes in front, then all second ones and so on, compressed."""
+    return zstandard.compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def frequent_slots(docs: DataFrame) -> np.ndarray:
     """Which slots hold byte sequences that are frequent in the whole corpus."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,15 +69,22 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
             whole = b"".join(content for *_, content in parts)
             if len(whole) >= ANCHOR:
                 found += np.bincount(count_slot(anchor_hash(np.frombuffer(whole, np.uint8))), minlength=COUNT_SLOTS)
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(found[used])], names=["slot", "n"])
-
-    counts = docs.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counted = counts.toArrow()  # at most one row a slot
-    n = counted["n"].to_numpy()
-    frequent = np.zeros(COUNT_SLOTS, bool)
-    frequent[counted["slot"].to_numpy()[n > max(FREQUENT, FREQUENT_TIMES * n.sum() / COUNT_SLOTS)]] = True
-    return frequent
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(COUNT_BLOCKS), pa.int32()),
+             pa.array([pack_counts(c) for c in found.reshape(COUNT_BLOCKS, -1)], pa.binary())], names=["block", "counts"])
+
+    def add_up(block: pa.Table) -> pa.Table:
+        total = np.zeros(COUNT_SLOTS // COUNT_BLOCKS, np.int64)
+        for packed in block["counts"]:
+            total += unpack_counts(packed.as_py())
+        return pa.table({"block": block["block"][:1], "counts": pa.array([pack_counts(total)], pa.binary())})
+
+    schema = "block int, counts binary"
+    counted = docs.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()  # a row a block
+    n = np.zeros((COUNT_BLOCKS, COUNT_SLOTS // COUNT_BLOCKS), np.int64)
+    for block, packed in zip(counted["block"].to_pylist(), counted["counts"].to_pylist()):
+        n[block] = unpack_counts(packed)
+    return n.ravel() > max(FREQUENT, FREQUENT_TIMES * n.sum() / COUNT_SLOTS)
 
 
 def segments(content: np.ndarray, ends: np.ndarray, length: int,
