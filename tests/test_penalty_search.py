@@ -27,6 +27,21 @@ def test_weights_equal_separate_fits(spark):
         assert weights[i, k] == pytest.approx([model.intercept, *model.coefficients], abs=1e-4)
 
 
+def test_folds_of_a_weak_penalty_start_near_their_goal(spark, monkeypatch):
+    monkeypatch.setattr(penalty_search, "MAX_PASSES", 20)  # from a standing start, these models need over 20
+    draw = np.random.default_rng(103)  # made-up customers: few with label 0, a few far larger than the rest
+    x = np.exp((5 + draw.integers(4)) * draw.standard_normal((300, 3)))
+    x /= x.std(axis=0)
+    x[:, 2] = x[:, 0] + 0.05 * x[:, 2]
+    label = (draw.random(300) < np.where(x[:, 0] > np.median(x[:, 0]), 0.9995, 0.93)).astype(float)
+    rows = [(float(y), fold, Vectors.dense(v)) for y, v in zip(label, x) for fold in (0, 1)]
+    data = spark.createDataFrame(rows, ["label", "fold", "features"]).coalesce(1)
+    inputs = np.hstack([np.ones((300, 1)), x])
+    for weights in penalty_search.cross_validated_weights(data, [1e8], 2)[0]:
+        slope = inputs.T @ (penalty_search.chances(inputs, weights) - label) + np.r_[0, weights[1:]] / 1e8
+        assert np.abs(slope).max() < 1e-6
+
+
 def test_full_search_has_50_settings(spark, sf001):
     rows = default_model.random_search(spark, sf001).collect()
     assert len(rows) == 50 and sorted(r["rank"] for r in rows) == list(range(1, 51))
